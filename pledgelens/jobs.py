@@ -17,9 +17,13 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pledgelens.plans import approx, kpis, locations, markets, persist, quality, segments, trends
 from pledgelens.plans import categories as cat
-from pledgelens.plans import kpis, locations, markets, quality, segments, trends
 from pledgelens.plans.prepare import prepare_projects
+from pledgelens.plans.runner import run_all_reports as _run_all_reports
+from pledgelens.session import job_folder
+from pledgelens.sources.store import read_latest
+from pledgelens.streaming import queries as streams
 from pledgelens.sources.tables import load_campaign_tables as _load_campaign_tables
 from pledgelens.sources.tables import read_table, table_path
 
@@ -220,6 +224,99 @@ def currency_breakdown(spark, source_dir):
     return markets.currency_breakdown(prepared(spark, source_dir))
 
 
+# Approximate summaries and sampling
+def approx_distinct_counts(spark, source_dir):
+    return approx.approx_distinct_counts(projects(spark, source_dir))
+
+
+def approx_pledge_quantiles_by_category(spark, source_dir):
+    return approx.approx_pledge_quantiles_by_category(prepared(spark, source_dir), categories(spark, source_dir))
+
+
+def approx_heavy_locations(spark, source_dir):
+    return approx.approx_heavy_locations(projects(spark, source_dir))
+
+
+def approx_median_days_by_year(spark, source_dir):
+    return approx.approx_median_days_by_year(prepared(spark, source_dir))
+
+
+def sample_projects(spark, source_dir):
+    return approx.sample_projects(projects(spark, source_dir))
+
+
+# Persisted tables (written under spark.checkpoint.dir)
+def prepare_projects_job(spark, source_dir):
+    """Prepare projects and publish the table every report can read."""
+    return persist.write_prepared(
+        spark, projects(spark, source_dir), job_folder(spark, "prepared_projects", source_dir)
+    )
+
+
+def write_prepared_partitioned(spark, source_dir):
+    return persist.write_prepared_partitioned(
+        spark, projects(spark, source_dir), job_folder(spark, "prepared_by_year", source_dir)
+    )
+
+
+def merge_project_snapshots(spark, source_dir):
+    """Upsert the snapshots in projects into the campaign table (one row per id)."""
+    return persist.upsert_snapshots(
+        spark, job_folder(spark, "campaigns", source_dir), projects(spark, source_dir)
+    )
+
+
+def run_all_reports(spark, source_dir):
+    """Prepare once, write all 25 reports (resuming finished ones), return rows per report."""
+    return _run_all_reports(
+        spark,
+        projects(spark, source_dir),
+        categories(spark, source_dir),
+        locations_table(spark, source_dir),
+        job_folder(spark, "all_reports", source_dir),
+    )
+
+
+# Streaming (processes the files present, then stops; rerunning resumes)
+def _stream_paths(spark, job, source_dir):
+    root = job_folder(spark, job, source_dir)
+    return root + "/out", root + "/checkpoint"
+
+
+def _projects_stream(spark, source_dir):
+    return streams.read_projects_stream(spark, source_dir, pattern="projects*.parquet")
+
+
+def prepare_projects_stream(spark, source_dir):
+    out, ckpt = _stream_paths(spark, "prepared_stream", source_dir)
+    streams.prepare_stream(_projects_stream(spark, source_dir), out, ckpt).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def monthly_outcomes_stream(spark, source_dir):
+    out, ckpt = _stream_paths(spark, "monthly_outcomes_stream", source_dir)
+    streams.monthly_outcomes_stream(_projects_stream(spark, source_dir), out, ckpt).awaitTermination()
+    return read_latest(spark, out)
+
+
+def outcome_totals_stream(spark, source_dir):
+    out, ckpt = _stream_paths(spark, "outcome_totals_stream", source_dir)
+    streams.outcome_totals_stream(_projects_stream(spark, source_dir), out, ckpt).awaitTermination()
+    return read_latest(spark, out)
+
+
+def latest_snapshot_stream(spark, source_dir):
+    out, ckpt = _stream_paths(spark, "latest_snapshot_stream", source_dir)
+    streams.latest_snapshot_stream(_projects_stream(spark, source_dir), out, ckpt).awaitTermination()
+    return read_latest(spark, out)
+
+
+def weekly_funds_with_watermark(spark, source_dir):
+    out, ckpt = _stream_paths(spark, "weekly_funds_stream", source_dir)
+    streams.weekly_funds_stream(_projects_stream(spark, source_dir), out, ckpt).awaitTermination()
+    return spark.read.parquet(out)
+
+
 def main(argv: list[str]) -> int:
     if len(argv) < 2:
         print(__doc__)

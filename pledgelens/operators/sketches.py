@@ -1,0 +1,73 @@
+"""One-pass heavy hitters with mergeable Misra-Gries summaries.
+
+Each partition streams its Arrow batches through a Misra-Gries summary of at
+most ``counters`` keys: batch counts are added, and whenever more than
+``counters`` keys are held, the (counters+1)-th largest count is subtracted
+from all and non-positive keys are dropped.  Every partition then emits at
+most ``counters`` rows plus its row count.  A partition's estimate of a key
+is at most n_p / (counters + 1) below the truth, so summing the summaries
+over partitions estimates every key within n / (counters + 1) of its exact
+count, from a single scan and a shuffle of ``counters`` rows per partition.
+The merged summaries are checkpointed, so building the report runs that scan.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+SUMMARY_SCHEMA = StructType(
+    [
+        StructField("key", LongType()),
+        StructField("count", LongType()),
+        StructField("is_total", BooleanType()),
+    ]
+)
+
+
+def _trim(counts: pd.Series, counters: int) -> pd.Series:
+    if len(counts) <= counters:
+        return counts
+    cut = counts.nlargest(counters + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def misra_gries_partitions(key: str, counters: int):
+    """A ``mapInPandas`` function summarising column ``key`` of each partition."""
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            vc = batch[key].dropna().astype("int64").value_counts()
+            counts = _trim(counts.add(vc, fill_value=0).astype("int64"), counters)
+        out = pd.DataFrame({"key": counts.index.astype("int64"), "count": counts.values.astype("int64")})
+        out["is_total"] = False
+        total = pd.DataFrame({"key": [None], "count": [rows], "is_total": [True]})
+        yield pd.concat([out, total], ignore_index=True).astype({"key": "Int64", "count": "int64"})
+
+    return summarise
+
+
+def heavy_hitters(df: DataFrame, key: str, share: float, counters: int = 2000) -> DataFrame:
+    """Keys (NULL excluded) whose estimated count reaches ``share`` of all rows, less the error bound.
+
+    Returns ``(key, estimate)``.  Keys at or above ``share`` of the rows are
+    always returned; keys below ``share - 1/(counters+1)`` never are.
+    """
+    summaries = df.select(key).mapInPandas(misra_gries_partitions(key, counters), SUMMARY_SCHEMA)
+    # The merged summaries hold at most ``counters`` rows per input partition.
+    # Checkpointing them (to spark.checkpoint.dir) lets the row total and the
+    # key estimates share one scan of the input.
+    merged = summaries.groupBy("is_total", "key").agg(F.sum("count").alias("estimate")).checkpoint(eager=True)
+    n = merged.filter(F.col("is_total")).agg(F.sum("estimate")).scalar()
+    threshold = n * F.lit(share - 1.0 / (counters + 1))
+    return merged.filter(~F.col("is_total") & (F.col("estimate") >= threshold)).select(
+        F.col("key").alias(key), F.col("estimate").cast("bigint").alias("estimate")
+    )
