@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgelens.plans import approx, kpis, locations, markets, persist, quality, segments, trends
+from pledgelens.plans import approx, kpis, locations, markets, models, persist, quality, segments, trends
 from pledgelens.plans import categories as cat
 from pledgelens.plans.prepare import prepare_projects
 from pledgelens.plans.runner import run_all_reports as _run_all_reports
@@ -245,8 +245,24 @@ def sample_projects(spark, source_dir):
     return approx.sample_projects(projects(spark, source_dir))
 
 
+# Learned models (written under spark.checkpoint.dir)
+def success_classifier(spark, source_dir):
+    """Fit the success classifier, save it with its holdout AUC, score every campaign id."""
+    return models.success_classifier(
+        spark,
+        projects(spark, source_dir),
+        categories(spark, source_dir),
+        job_folder(spark, "success_classifier", source_dir),
+    )
+
+
+def campaign_clusters(spark, source_dir):
+    """K-means segments of campaigns by USD goal, duration and backers."""
+    return models.campaign_clusters(projects(spark, source_dir))
+
+
 # Persisted tables (written under spark.checkpoint.dir)
-def prepare_projects_job(spark, source_dir):
+def publish_prepared_projects(spark, source_dir):
     """Prepare projects and publish the table every report can read."""
     return persist.write_prepared(
         spark, projects(spark, source_dir), job_folder(spark, "prepared_projects", source_dir)

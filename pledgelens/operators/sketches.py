@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from pledgelens.session import work_root
+
 SUMMARY_SCHEMA = StructType(
     [
         StructField("key", LongType()),
@@ -65,6 +67,7 @@ def heavy_hitters(df: DataFrame, key: str, share: float, counters: int = 2000) -
     # The merged summaries hold at most ``counters`` rows per input partition.
     # Checkpointing them (to spark.checkpoint.dir) lets the row total and the
     # key estimates share one scan of the input.
+    work_root(df.sparkSession)
     merged = summaries.groupBy("is_total", "key").agg(F.sum("count").alias("estimate")).checkpoint(eager=True)
     n = merged.filter(F.col("is_total")).agg(F.sum("estimate")).scalar()
     threshold = n * F.lit(share - 1.0 / (counters + 1))

@@ -78,3 +78,17 @@ def write_projects_csv(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+
+def ingest_projects_csv(spark: SparkSession, path: str, quarantine_root: str) -> DataFrame:
+    """Read projects CSV files at ``path``; publish unreadable records under ``quarantine_root``.
+
+    The quarantine is written as a new version of the table at
+    ``quarantine_root`` (one ``raw_record`` column), so every rejected record
+    is kept for inspection.  Returns the conforming rows, lazily.
+    """
+    from pledgelens.sources.store import publish
+
+    rows, quarantine = read_projects_csv(spark, path)
+    publish(quarantine, quarantine_root)
+    return rows
