@@ -261,6 +261,12 @@ def campaign_clusters(spark, source_dir):
     return models.campaign_clusters(projects(spark, source_dir))
 
 
+def campaign_cluster_profiles(spark, source_dir):
+    """Size, average goal, days and backers, and success rate of each k-means segment."""
+    p = projects(spark, source_dir)
+    return models.cluster_profiles(models.campaign_clusters(p), p)
+
+
 # Persisted tables (written under spark.checkpoint.dir)
 def publish_prepared_projects(spark, source_dir):
     """Prepare projects and publish the table every report can read."""
