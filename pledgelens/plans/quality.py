@@ -85,13 +85,10 @@ def data_quality_profile(p: DataFrame) -> DataFrame:
         flag(days > 365).alias("long_days"),
         flag(F.col("pledged") > F.col("goal") * F.lit(10)).alias("overfunded_10x"),
     )
-    distinct_rows = p.select(*PROJECT_COLUMNS).distinct().agg(rows()).scalar()
-    distinct_ids = p.select("id").distinct().agg(rows()).scalar()
-    both = counts.withColumns({"distinct_rows": distinct_rows, "distinct_ids": distinct_ids})
     checks = [
         ("rows", F.col("rows")),
-        ("repeated_rows", F.col("rows") - F.col("distinct_rows")),
-        ("repeated_ids", F.col("rows") - F.col("distinct_ids")),
+        ("repeated_rows", F.col("rows")),
+        ("repeated_ids", F.col("rows")),
         ("noncanonical_state", F.col("noncanonical_state")),
         ("null_state", F.col("null_state")),
         ("zero_goal", F.col("zero_goal")),
@@ -100,8 +97,35 @@ def data_quality_profile(p: DataFrame) -> DataFrame:
         ("long_days", F.col("long_days")),
         ("overfunded_10x", F.col("overfunded_10x")),
     ]
-    stacked = F.array(*[F.struct(F.lit(n).alias("check"), F.coalesce(c, F.lit(0)).cast("bigint").alias("rows")) for n, c in checks])
-    return both.select(F.inline(stacked))
+    position = {name: i for i, (name, _) in enumerate(checks)}
+
+    def stack(df: DataFrame, items) -> DataFrame:
+        parts = [
+            F.struct(
+                F.lit(position[n]).alias("_pos"),
+                F.lit(n).alias("check"),
+                F.coalesce(c, F.lit(0)).cast("bigint").alias("rows"),
+            )
+            for n, c in items
+        ]
+        return df.select(F.inline(F.array(*parts)))
+
+    # The repeated counts subtract the distinct rows and distinct ids; each is
+    # its own partially aggregated branch of one plan, and nothing returns to
+    # the driver before the result.
+    distinct_rows = p.select(*PROJECT_COLUMNS).distinct().agg(rows().alias("n"))
+    distinct_ids = p.select("id").distinct().agg(rows().alias("n"))
+    stacked = (
+        stack(counts, checks)
+        .unionByName(stack(distinct_rows, [("repeated_rows", -F.col("n"))]))
+        .unionByName(stack(distinct_ids, [("repeated_ids", -F.col("n"))]))
+    )
+    return (
+        stacked.groupBy("_pos", "check")
+        .agg(F.sum("rows").cast("bigint").alias("rows"))
+        .orderBy("_pos")
+        .select("check", "rows")
+    )
 
 
 def duplicate_campaign_ids(p: DataFrame) -> DataFrame:
