@@ -14,6 +14,7 @@ reports without redoing finished ones, and no reader sees a half-written one.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,17 +69,32 @@ def run_all_reports(
     locations_: DataFrame,
     out_root: str,
     reports: dict = REPORTS,
+    parallelism: int = 4,
 ) -> DataFrame:
-    """Write every report under ``out_root`` and return ``(report, rows)`` per report."""
+    """Write every report under ``out_root`` and return ``(report, rows)`` per report.
+
+    Reports are submitted from ``parallelism`` threads: most are small
+    aggregates whose jobs leave the cluster idle between stages, so running
+    several at once shortens the run.  Each report still commits on its own.
+    """
     p = _prepared(spark, projects, out_root)
-    counts = []
-    for name, (report, needs) in reports.items():
+
+    def write(name: str) -> str:
+        report, needs = reports[name]
         root = os.path.join(out_root, "reports", name)
         path = latest_path(spark, root)
         if path is None:
             args = [p] + ([categories] if "c" in needs else []) + ([locations_] if "l" in needs else [])
             path = publish(report(*args), root)
-        counts.append(spark.read.parquet(path).select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")))
+        return path
+
+    names = list(reports)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        paths = list(pool.map(write, names))
+    counts = [
+        spark.read.parquet(path).select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows"))
+        for name, path in zip(names, paths)
+    ]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
