@@ -195,6 +195,10 @@ def top_by_backers_per_category(spark, source_dir):
     return cat.top_by_backers_per_category(prepared(spark, source_dir), categories(spark, source_dir))
 
 
+def funding_velocity(spark, source_dir):
+    return cat.funding_velocity(prepared(spark, source_dir), categories(spark, source_dir))
+
+
 def category_share_of_funds(spark, source_dir):
     return cat.category_share_of_funds(prepared(spark, source_dir), categories(spark, source_dir))
 

@@ -270,3 +270,34 @@ def category_share_of_funds(p: DataFrame, categories: DataFrame) -> DataFrame:
         round_money(F.col("_usd")).alias("raised_usd"),
         money_ratio_pct(F.col("_usd"), everything, 2).alias("pct_of_funds"),
     ).orderBy(F.col("raised_usd").desc_nulls_last(), F.col("category").asc_nulls_first())
+
+
+def funding_velocity(p: DataFrame, categories: DataFrame, ladder: BucketLadder = GOAL6) -> DataFrame:
+    """How fast campaigns raise money, per category label and USD goal bucket.
+
+    Population: campaigns with a known USD amount raised and a planned
+    duration of at least one day.  ``usd_per_day`` is the USD raised by the
+    cell divided by the planned days of its campaigns (a ratio of sums, so a
+    long campaign weighs by its length), rounded to cents; the success rate
+    is over the same campaigns.
+    """
+    days = campaign_days()
+    pop = p.select(
+        "category_id", "state", goal_usd().alias("_goal"), pledged_usd().alias("_usd"), days.alias("_days")
+    ).filter(F.col("_usd").isNotNull() & (F.col("_days") >= 1))
+    g = join_category(pop, categories).groupBy(
+        "category", bucketize(F.col("_goal"), ladder).alias("goal_bucket")
+    ).agg(
+        rows().alias("total_projects"),
+        wins().alias("successful"),
+        F.sum("_usd").alias("_usd"),
+        F.sum("_days").alias("_days"),
+    )
+    return g.select(
+        "category",
+        "goal_bucket",
+        F.col("total_projects").cast("bigint"),
+        "successful",
+        pct(F.col("successful"), F.col("total_projects"), 2).alias("success_rate_pct"),
+        money_mean(F.col("_usd"), F.col("_days"), 2).alias("usd_per_day"),
+    ).orderBy(F.col("category").asc_nulls_first(), F.col("usd_per_day").desc())

@@ -127,3 +127,12 @@ SELECT category, {money("sum(pledged_u)")} AS raised_usd,
        {half_up("100 * sum(pledged_u)", "sum(sum(pledged_u)) OVER ()", 2)} AS pct_of_funds
 FROM s GROUP BY category ORDER BY raised_usd DESC NULLS LAST
 """
+
+FUNDING_VELOCITY_SQL = f"""
+WITH {_JOINED}
+SELECT category, {ladder("goal_u", "<", [e * USD_UNIT for e in GOAL6.edges], GOAL6.labels)} AS goal_bucket,
+       count(*) AS total_projects, sum(win) AS successful, {pct("sum(win)", "count(*)", 2)} AS success_rate_pct,
+       {money_mean("sum(pledged_u)", "sum(days)")} AS usd_per_day
+FROM j WHERE pledged_u IS NOT NULL AND days >= 1
+GROUP BY 1, 2
+"""

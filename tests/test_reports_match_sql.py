@@ -54,6 +54,7 @@ CASES = {
     "category_monthly_funds": categories_sql.CATEGORY_MONTHLY_FUNDS_SQL,
     "top_by_backers_per_category": categories_sql.TOP_BY_BACKERS_PER_CATEGORY_SQL,
     "category_share_of_funds": categories_sql.CATEGORY_SHARE_OF_FUNDS_SQL,
+    "funding_velocity": categories_sql.FUNDING_VELOCITY_SQL,
     "top_locations": locations_sql.TOP_LOCATIONS_SQL,
     "location_yoy_trend": locations_sql.LOCATION_YOY_TREND_SQL,
     "location_success_leaders": locations_sql.LOCATION_SUCCESS_LEADERS_SQL,
