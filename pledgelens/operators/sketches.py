@@ -13,9 +13,11 @@ The merged summaries are checkpointed, so building the report runs that scan.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -63,6 +65,9 @@ def heavy_hitters(df: DataFrame, key: str, share: float, counters: int = 2000) -
     Returns ``(key, estimate)``.  Keys at or above ``share`` of the rows are
     always returned; keys below ``share - 1/(counters+1)`` never are.
     """
+    # Ship the summary code itself to the Python workers, so they need not
+    # import this package from their own path.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     summaries = df.select(key).mapInPandas(misra_gries_partitions(key, counters), SUMMARY_SCHEMA)
     # The merged summaries hold at most ``counters`` rows per input partition.
     # Checkpointing them (to spark.checkpoint.dir) lets the row total and the
