@@ -93,7 +93,7 @@ CATEGORY_PEER_RANKING_SQL = f"WITH {_SUCCESS}" + _peer_sql("s", "category", "nam
 CATEGORY_GOAL_MATRIX_SQL = f"""
 WITH {_JOINED}
 SELECT category, {ladder("goal_u", "<", [e * USD_UNIT for e in GOAL6.edges], GOAL6.labels)} AS goal_bucket,
-       count(*) AS total_projects, sum(win) AS successful, {pct("sum(win)", "count(*)", 2)} AS success_rate_pct
+       count(*) AS total_projects, CAST(sum(win) AS BIGINT) AS successful, {pct("sum(win)", "count(*)", 2)} AS success_rate_pct
 FROM j GROUP BY 1, 2
 """
 
@@ -101,7 +101,7 @@ PARENT_CATEGORY_PERFORMANCE_SQL = f"""
 WITH {PREPARED},
 pc AS (SELECT c.id, CASE WHEN c.parent_id IS NULL THEN c.name ELSE pp.name END AS parent
        FROM categories c LEFT JOIN categories pp ON c.parent_id = pp.id)
-SELECT parent, count(*) AS total_projects, sum(win) AS successful, {pct("sum(win)", "count(*)", 2)} AS success_rate_pct,
+SELECT parent, count(*) AS total_projects, CAST(sum(win) AS BIGINT) AS successful, {pct("sum(win)", "count(*)", 2)} AS success_rate_pct,
        {money("sum(pledged_u)")} AS total_raised_usd
 FROM p JOIN pc ON p.category_id = pc.id GROUP BY parent ORDER BY total_projects DESC
 """
@@ -131,7 +131,7 @@ FROM s GROUP BY category ORDER BY raised_usd DESC NULLS LAST
 FUNDING_VELOCITY_SQL = f"""
 WITH {_JOINED}
 SELECT category, {ladder("goal_u", "<", [e * USD_UNIT for e in GOAL6.edges], GOAL6.labels)} AS goal_bucket,
-       count(*) AS total_projects, sum(win) AS successful, {pct("sum(win)", "count(*)", 2)} AS success_rate_pct,
+       count(*) AS total_projects, CAST(sum(win) AS BIGINT) AS successful, {pct("sum(win)", "count(*)", 2)} AS success_rate_pct,
        {money_mean("sum(pledged_u)", "sum(days)")} AS usd_per_day
 FROM j WHERE pledged_u IS NOT NULL AND days >= 1
 GROUP BY 1, 2

@@ -10,7 +10,7 @@ SELECT count(*) AS total_projects,
        {money("sum(goal_u)")} AS total_goal_usd,
        {money("sum(pledged_u)")} AS total_pledged_usd,
        {half_up("100 * sum(pledged_u)", "sum(goal_u)", 2)} AS overall_funding_pct,
-       sum(backers_count) AS total_backers,
+       CAST(sum(backers_count) AS BIGINT) AS total_backers,
        {half_up("sum(backers_count)", "count(backers_count)", 1)} AS avg_backers_per_project,
        {half_up("sum(days)", "count(days)", 1)} AS avg_campaign_days
 FROM p
@@ -21,7 +21,7 @@ WITH {PREPARED}
 SELECT count(*) AS total_projects,
        {money("sum(pledged_u)")} AS total_pledged_usd,
        {money("sum(goal_u)")} AS total_goal_usd,
-       sum(backers_count) AS total_backers,
+       CAST(sum(backers_count) AS BIGINT) AS total_backers,
        {half_up("sum(backers_count)", "count(backers_count)", 1)} AS avg_backers_per_project,
        {half_up("sum(days)", "count(days)", 1)} AS avg_campaign_days
 FROM p

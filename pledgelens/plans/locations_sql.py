@@ -12,7 +12,7 @@ g AS (SELECT location, count(*) AS n, sum(win) AS w, sum(backers_count) AS b, co
              sum(pledged_u) AS u FROM j GROUP BY location),
 r AS (SELECT *, rank() OVER (ORDER BY n DESC) AS volume_rank,
              row_number() OVER (ORDER BY n DESC, location ASC NULLS LAST) AS rn FROM g)
-SELECT location, n AS total_projects, w AS successful, {pct("w", "n", 2)} AS success_rate_pct,
+SELECT location, n AS total_projects, CAST(w AS BIGINT) AS successful, {pct("w", "n", 2)} AS success_rate_pct,
        {half_up("b", "bn", 1)} AS avg_backers, {money("u")} AS total_raised_usd, volume_rank
 FROM r WHERE rn <= 15 ORDER BY volume_rank, location NULLS LAST
 """

@@ -4,7 +4,7 @@ from pledgelens.plans.sqlparts import PREPARED, money, money_mean, pct
 
 COUNTRY_PERFORMANCE_SQL = f"""
 WITH {PREPARED}
-SELECT country, count(*) AS total_projects, sum(win) AS successful, {pct("sum(win)", "count(*)", 2)} AS success_rate_pct,
+SELECT country, count(*) AS total_projects, CAST(sum(win) AS BIGINT) AS successful, {pct("sum(win)", "count(*)", 2)} AS success_rate_pct,
        {money("sum(pledged_u)")} AS total_raised_usd, {money_mean("sum(goal_u)", "count(goal_u)")} AS avg_goal_usd
 FROM p GROUP BY country ORDER BY total_projects DESC
 """

@@ -36,7 +36,7 @@ MONTHLY_OUTCOMES_STREAM_SQL = f"""
 WITH {PREPARED}
 SELECT strftime(created_date, '%Y-%m') AS yr_month,
        count(*) AS total_launched,
-       sum(win) AS successful,
+       CAST(sum(win) AS BIGINT) AS successful,
        {money("sum(pledged_u)")} AS total_pledged_usd
 FROM p
 GROUP BY 1

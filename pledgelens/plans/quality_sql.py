@@ -4,11 +4,11 @@ from pledgelens.plans.sqlparts import MAX_EPOCH, PREPARED, half_up, pct, ts
 
 NULL_AUDIT_SQL = f"""
 SELECT count(*) AS total_projects,
-       sum(CASE WHEN name IS NULL THEN 1 ELSE 0 END) AS null_name,
-       sum(CASE WHEN goal IS NULL THEN 1 ELSE 0 END) AS null_goal,
-       sum(CASE WHEN pledged IS NULL THEN 1 ELSE 0 END) AS null_pledged,
-       sum(CASE WHEN state IS NULL THEN 1 ELSE 0 END) AS null_state,
-       sum(CASE WHEN backers_count IS NULL THEN 1 ELSE 0 END) AS null_backers,
+       CAST(sum(CASE WHEN name IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_name,
+       CAST(sum(CASE WHEN goal IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_goal,
+       CAST(sum(CASE WHEN pledged IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_pledged,
+       CAST(sum(CASE WHEN state IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_state,
+       CAST(sum(CASE WHEN backers_count IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_backers,
        {pct("sum(CASE WHEN goal IS NULL THEN 1 ELSE 0 END)", "count(*)", 2)} AS pct_null_goal
 FROM projects
 """
@@ -37,7 +37,7 @@ WITH {PREPARED},
 c AS (
   SELECT count(*) AS n,
          sum(CASE WHEN state IS NOT NULL AND lower(trim(state)) <> state THEN 1 ELSE 0 END) AS noncanonical_state,
-         sum(CASE WHEN state IS NULL THEN 1 ELSE 0 END) AS null_state,
+         CAST(sum(CASE WHEN state IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_state,
          sum(CASE WHEN goal = 0 THEN 1 ELSE 0 END) AS zero_goal,
          sum(CASE WHEN {_bad('created_at')} OR {_bad('launched_at')} OR {_bad('deadline')}
                        OR {_bad('state_changed_at')} THEN 1 ELSE 0 END) AS invalid_epoch,
@@ -62,19 +62,19 @@ WITH v AS (
   GROUP BY id, name, state, goal, pledged, currency, country, static_usd_rate, backers_count,
            category_id, location_id, created_at, launched_at, deadline, state_changed_at
 )
-SELECT id, sum(c) AS copies, count(*) AS versions FROM v GROUP BY id HAVING sum(c) >= 2
+SELECT id, CAST(sum(c) AS BIGINT) AS copies, count(*) AS versions FROM v GROUP BY id HAVING sum(c) >= 2
 """
 
 ORPHAN_KEY_REPORT_SQL = """
 SELECT 'categories' AS dimension,
-       sum(CASE WHEN category_id IS NULL THEN 1 ELSE 0 END) AS null_keys,
-       sum(CASE WHEN category_id IS NOT NULL AND c.id IS NULL THEN 1 ELSE 0 END) AS unknown_keys,
+       CAST(sum(CASE WHEN category_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_keys,
+       CAST(sum(CASE WHEN category_id IS NOT NULL AND c.id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unknown_keys,
        count(DISTINCT CASE WHEN c.id IS NULL THEN category_id END) AS distinct_unknown_ids
 FROM projects LEFT JOIN categories c ON category_id = c.id
 UNION ALL
 SELECT 'locations',
-       sum(CASE WHEN location_id IS NULL THEN 1 ELSE 0 END),
-       sum(CASE WHEN location_id IS NOT NULL AND l.id IS NULL THEN 1 ELSE 0 END),
+       CAST(sum(CASE WHEN location_id IS NULL THEN 1 ELSE 0 END) AS BIGINT),
+       CAST(sum(CASE WHEN location_id IS NOT NULL AND l.id IS NULL THEN 1 ELSE 0 END) AS BIGINT),
        count(DISTINCT CASE WHEN l.id IS NULL THEN location_id END)
 FROM projects LEFT JOIN locations l ON location_id = l.id
 """

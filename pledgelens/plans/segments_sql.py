@@ -12,7 +12,7 @@ def _goal_sql(lad, brief):
     extra = (
         ""
         if brief
-        else f""", sum(win) AS successful, {pct("sum(win)", "count(*)", 2)} AS success_rate_pct,
+        else f""", CAST(sum(win) AS BIGINT) AS successful, {pct("sum(win)", "count(*)", 2)} AS success_rate_pct,
        {half_up("sum(backers_count)", "count(backers_count)", 1)} AS avg_backers"""
     )
     rate = f", {pct('sum(win)', 'count(*)', 2)} AS success_rate_pct" if brief else ""
