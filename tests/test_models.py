@@ -3,6 +3,7 @@
 import os
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pledgelens import jobs
@@ -54,3 +55,23 @@ def test_clusters_place_every_campaign_once(spark):
         assert (r["cluster"] is not None) == complete
     profiles = models.cluster_profiles(cl, p).collect()
     assert sum(r["campaigns"] for r in profiles) == len(rows)
+
+
+def test_clusters_separate_campaigns_better_than_chance(spark):
+    # Within-cluster spread of the standardised features must be well below the
+    # spread left when the same cluster sizes are assigned at random.
+    source = data_dir("odd")
+    p = jobs.projects(spark, source)
+    cl = jobs.campaign_clusters(spark, source).filter(F.col("cluster").isNotNull())
+    feats = models.cluster_inputs(p).select("id", *models.CLUSTER_FEATURES)
+    joined = cl.select("id", "cluster").join(feats, "id")
+    stats = joined.agg(*[F.stddev_pop(c).alias(c) for c in models.CLUSTER_FEATURES]).first()
+    scaled = joined.select(
+        "cluster", *[(F.col(c) / F.lit(stats[c] or 1.0)).alias(c) for c in models.CLUSTER_FEATURES]
+    ).withColumn("random", F.pmod(F.xxhash64("cluster", *models.CLUSTER_FEATURES), F.lit(5)))
+
+    def spread(key):
+        w = sum(F.pow(F.col(c) - F.avg(c).over(Window.partitionBy(key)), 2) for c in models.CLUSTER_FEATURES)
+        return scaled.select(w.alias("d")).agg(F.avg("d")).first()[0]
+
+    assert spread("cluster") < 0.6 * spread("random")
