@@ -41,10 +41,9 @@ def read_projects_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     Fields are read as text and converted with ``try_cast`` to the declared
     types, so a record is judged on every column whatever a later query
     selects.  A record is quarantined when a non-empty field does not convert
-    or when the parser flags it as malformed; its raw text is the parser's
-    copy of the record, or the record re-serialised as CSV.  (Spark's CSV
-    reader pads a record with too few fields with NULLs rather than flagging
-    it.)
+    or when the parser flags it as malformed (too few or too many fields);
+    its raw text is the parser's copy of the record, or the record
+    re-serialised as CSV when only a conversion failed.
     """
     text_schema = StructType(
         [StructField(f.name, StringType()) for f in PROJECTS.fields] + [StructField(CORRUPT, StringType())]
