@@ -228,6 +228,10 @@ def currency_breakdown(spark, source_dir):
     return markets.currency_breakdown(prepared(spark, source_dir))
 
 
+def country_currency_mismatch(spark, source_dir):
+    return markets.country_currency_mismatch(projects(spark, source_dir))
+
+
 # Approximate summaries and sampling
 def approx_distinct_counts(spark, source_dir):
     return approx.approx_distinct_counts(projects(spark, source_dir))

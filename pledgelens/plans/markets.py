@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgelens.functions.numeric import money_mean, pct, round_money
+from pledgelens.operators.joins import join_null_safe
 from pledgelens.plans.measures import goal_usd, pledged_usd, rows, wins
 
 
@@ -45,3 +46,38 @@ def currency_breakdown(p: DataFrame) -> DataFrame:
         "min_rate",
         "max_rate",
     ).orderBy(F.col("total_projects").desc(), F.col("currency").asc_nulls_first())
+
+
+def country_currency_mismatch(p: DataFrame) -> DataFrame:
+    """Per creator country: its usual currency and how many campaigns use another one.
+
+    The usual currency of a country is the one most of its campaigns use
+    (ties go to the smaller code); campaigns in any other currency are
+    counted in ``other_currency`` and those without a currency in
+    ``missing_currency``.  A NULL country is a group of its own.  Counting
+    happens on ``(country, currency)`` pairs, a few thousand rows, so the
+    ranking window never sees campaign rows.
+    """
+    pairs = p.groupBy("country", "currency").agg(rows().alias("_n"))
+    w = Window.partitionBy("country").orderBy(F.col("_n").desc(), F.col("currency").asc())
+    usual = (
+        pairs.filter(F.col("currency").isNotNull())
+        .withColumn("_pos", F.row_number().over(w))
+        .filter(F.col("_pos") == 1)
+        .select("country", F.col("currency").alias("usual_currency"))
+    )
+    joined = join_null_safe(pairs, usual, ["country"], "left")
+    other = F.col("currency").isNotNull() & (F.col("currency") != F.col("usual_currency"))
+    g = joined.groupBy("country", "usual_currency").agg(
+        F.sum("_n").alias("total_projects"),
+        F.sum(F.when(other, F.col("_n")).otherwise(0)).alias("other_currency"),
+        F.sum(F.when(F.col("currency").isNull(), F.col("_n")).otherwise(0)).alias("missing_currency"),
+    )
+    return g.select(
+        "country",
+        "usual_currency",
+        F.col("total_projects").cast("bigint"),
+        F.col("other_currency").cast("bigint"),
+        F.col("missing_currency").cast("bigint"),
+        pct(F.col("other_currency"), F.col("total_projects"), 2).alias("pct_other_currency"),
+    ).orderBy(F.col("other_currency").desc(), F.col("country").asc_nulls_first())

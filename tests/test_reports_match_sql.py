@@ -61,6 +61,7 @@ CASES = {
     "location_peer_ranking": locations_sql.LOCATION_PEER_RANKING_SQL,
     "country_performance": markets_sql.COUNTRY_PERFORMANCE_SQL,
     "currency_breakdown": markets_sql.CURRENCY_BREAKDOWN_SQL,
+    "country_currency_mismatch": markets_sql.COUNTRY_CURRENCY_MISMATCH_SQL,
 }
 
 
