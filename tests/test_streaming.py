@@ -72,3 +72,33 @@ def test_weekly_funds_close_weeks_behind_the_watermark(spark, scratch):
     assert weeks.select("week_start").distinct().count() == len(rows)
     # Closed weeks never hold more campaigns than the table has.
     assert sum(r["campaigns"] for r in rows) <= p.count()
+
+
+def test_weekly_funds_equal_batch_figures_for_closed_weeks(spark):
+    from pyspark.sql import functions as F
+
+    from pledgelens.functions.numeric import round_money, success_flag
+    from pledgelens.functions.time import epoch_to_datetime
+    from pledgelens.plans.measures import pledged_usd
+
+    source = data_dir("odd")
+    streamed = {r["week_start"]: r for r in jobs.weekly_funds_with_watermark(spark, source).collect()}
+    assert streamed
+    batch = (
+        jobs.projects(spark, source)
+        .withColumn("week_start", F.date_trunc("week", epoch_to_datetime("deadline")))
+        .filter(F.col("week_start").isNotNull())
+        .groupBy("week_start")
+        .agg(
+            F.count(F.lit(1)).alias("campaigns"),
+            F.sum(success_flag()).alias("successful"),
+            round_money(F.sum(pledged_usd())).alias("raised_usd"),
+        )
+    )
+    expected = {r["week_start"]: r for r in batch.collect()}
+    # Everything arrives in one batch, so no row is late: every closed week is complete.
+    for week, r in streamed.items():
+        e = expected[week]
+        assert (r["campaigns"], r["successful"], r["raised_usd"]) == (e["campaigns"], e["successful"], e["raised_usd"])
+    # Only the most recent weeks, within the allowed lateness of the latest deadline, stay open.
+    assert len(expected) - len(streamed) <= 3
