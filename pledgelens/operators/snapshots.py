@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pledgelens.operators.joins import join_null_safe, sized_broadcast
+
 WINNER_ORDER = ("state_changed_at", "backers_count", "pledged")
 
 
@@ -27,7 +29,18 @@ def latest_per_id(df: DataFrame, key: str = "id", order: tuple[str, ...] = WINNE
 
 
 def merge_snapshots(current: DataFrame | None, batch: DataFrame, key: str = "id") -> DataFrame:
-    """The table of current rows after merging ``batch`` into ``current``."""
+    """The table of current rows after merging ``batch`` into ``current``.
+
+    Only the ids present in the batch are re-decided: their current rows meet
+    the batch's own winners, and every other row of ``current`` passes through
+    an anti-join untouched.  When the batch's ids fit a broadcast (checked by
+    counting them), the untouched part is a scan and a filter with no shuffle
+    of the table.
+    """
     if current is None:
         return latest_per_id(batch, key)
-    return latest_per_id(current.unionByName(batch.select(*current.columns)), key)
+    winners = latest_per_id(batch.select(*current.columns), key)
+    keys = sized_broadcast(winners.select(key))
+    touched = join_null_safe(current, keys, [key], "left_semi")
+    untouched = join_null_safe(current, keys, [key], "left_anti")
+    return untouched.unionByName(latest_per_id(touched.unionByName(winners), key))
