@@ -6,7 +6,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
+from pyspark.sql.types import (
+    ByteType,
+    DataType,
+    DecimalType,
+    IntegerType,
+    IntegralType,
+    LongType,
+    ShortType,
+    StructType,
+)
 
 from pledgelens.sources.schemas import TABLES
 
@@ -15,12 +24,17 @@ class SchemaError(ValueError):
     """A table lacks a declared column or stores it with an incompatible type."""
 
 
+# Bytes and decimal digits of each integral type.
+_INTEGRAL_BYTES = {ByteType: 1, ShortType: 2, IntegerType: 4, LongType: 8}
+_INTEGRAL_DIGITS = {1: 3, 2: 5, 4: 10, 8: 19}
+
+
 def _widens(found: DataType, declared: DataType) -> bool:
     """True when every value of ``found`` converts to ``declared`` without loss."""
     if found == declared:
         return True
     if isinstance(found, IntegralType) and isinstance(declared, IntegralType):
-        return found.defaultSize <= declared.defaultSize
+        return _INTEGRAL_BYTES[type(found)] <= _INTEGRAL_BYTES[type(declared)]
     if isinstance(declared, DecimalType):
         if isinstance(found, DecimalType):
             return (
@@ -28,7 +42,7 @@ def _widens(found: DataType, declared: DataType) -> bool:
                 and found.precision - found.scale <= declared.precision - declared.scale
             )
         if isinstance(found, IntegralType):
-            digits = {1: 3, 2: 5, 4: 10, 8: 19}[found.defaultSize]
+            digits = _INTEGRAL_DIGITS[_INTEGRAL_BYTES[type(found)]]
             return digits <= declared.precision - declared.scale
     return False
 
