@@ -71,25 +71,49 @@ def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
     return df.select(*cols, *extras)
 
 
+# Text columns that reports compare or group by: the outcome state and the labels.
+LABEL_COLUMNS = {"projects": ("state",), "categories": ("name",), "locations": ("displayable_name",)}
+
+
+def collate_labels(df: DataFrame, table: str, collation: str) -> DataFrame:
+    """Give the label columns of ``table`` an explicit collation, such as ``UNICODE_CI_AI``.
+
+    Labels compare exactly by default.  Under ``UNICODE_CI_AI`` every filter,
+    grouping and join on them ignores case and accents (composed and
+    decomposed forms alike), so ``Successful`` counts as ``successful`` and
+    ``Café`` groups with ``cafe``; ``UNICODE_CI_AI_RTRIM`` also ignores
+    trailing spaces.  Spark evaluates collated keys natively, but a filter on a
+    collated column is no longer pushed into the Parquet scan.
+    """
+    return df.withColumns({c: F.collate(F.col(c), collation) for c in LABEL_COLUMNS[table] if c in df.columns})
+
+
 def table_path(source_dir: str, table: str) -> str:
     return os.path.join(source_dir, f"{table}.parquet")
 
 
-def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table and conform it to its declared schema."""
+def read_table(
+    spark: SparkSession, path: str, table: str, fmt: str = "parquet", collation: str | None = None
+) -> DataFrame:
+    """Read one table and conform it to its declared schema (labels collated if asked)."""
     schema = TABLES[table]
     if fmt == "parquet":
         df = spark.read.parquet(path)
     else:
         df = spark.read.format(fmt).schema(schema).option("header", "true").load(path)
-    return conform(df, schema, table)
+    df = conform(df, schema, table)
+    return collate_labels(df, table, collation) if collation else df
 
 
 def load_tables(
-    spark: SparkSession, source_dir: str, names=("projects", "categories", "locations"), fmt: str = "parquet"
+    spark: SparkSession,
+    source_dir: str,
+    names=("projects", "categories", "locations"),
+    fmt: str = "parquet",
+    collation: str | None = None,
 ) -> dict[str, DataFrame]:
     """Read the campaign tables found as ``<source_dir>/<name>.parquet``."""
-    return {name: read_table(spark, table_path(source_dir, name), name, fmt) for name in names}
+    return {name: read_table(spark, table_path(source_dir, name), name, fmt, collation) for name in names}
 
 
 def register_tables(tables: dict[str, DataFrame]) -> None:
