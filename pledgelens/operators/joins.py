@@ -34,11 +34,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return out.drop(*[f"_rk_{k}" for k in keys])
 
 
+def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
 def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``F.broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged."""
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
 
 def category_labels(categories: DataFrame) -> DataFrame:

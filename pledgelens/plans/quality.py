@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pledgelens.functions.numeric import half_up_ratio, pct, units
 from pledgelens.functions.time import MAX_EPOCH_SECONDS, epoch_to_datetime
-from pledgelens.operators.joins import sized_broadcast
+from pledgelens.operators.joins import fits_broadcast, sized_broadcast
 from pledgelens.plans.measures import campaign_days, rows
 from pledgelens.sources.schemas import EPOCH_COLUMNS, PROJECT_COLUMNS
 
@@ -131,9 +131,15 @@ def data_quality_profile(p: DataFrame) -> DataFrame:
 def duplicate_campaign_ids(p: DataFrame) -> DataFrame:
     """Ids present in two or more rows, with their copies and distinct versions.
 
-    Rows are first collapsed per (id, full row) with a count, then per id, so
-    both shuffles carry partially aggregated rows.
+    Rows are collapsed per (id, full row) with a count, then per id, so both
+    shuffles carry partially aggregated rows and even an id holding a large
+    share of all rows spreads its versions over many tasks.  When the repeated
+    ids fit a broadcast (checked by counting them), only their rows enter the
+    full-row shuffle; otherwise every row does.
     """
+    repeated = p.groupBy("id").agg(rows().alias("_n")).filter(F.col("_n") >= 2).select("id")
+    if fits_broadcast(repeated):
+        p = p.join(F.broadcast(repeated), "id", "left_semi")
     per_version = p.groupBy(*PROJECT_COLUMNS).agg(rows().alias("_copies"))
     per_id = per_version.groupBy("id").agg(
         F.sum("_copies").cast("bigint").alias("copies"), rows().cast("bigint").alias("versions")
