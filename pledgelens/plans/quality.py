@@ -110,15 +110,24 @@ def data_quality_profile(p: DataFrame) -> DataFrame:
         ]
         return df.select(F.inline(F.array(*parts)))
 
-    # The repeated counts subtract the distinct rows and distinct ids; each is
-    # its own partially aggregated branch of one plan, and nothing returns to
-    # the driver before the result.
-    distinct_rows = p.select(*PROJECT_COLUMNS).distinct().agg(rows().alias("n"))
-    distinct_ids = p.select("id").distinct().agg(rows().alias("n"))
+    # The repeated counts subtract the distinct rows and distinct ids.  Every
+    # id seen once is one distinct row; only the rows of repeated ids need
+    # the full-row comparison, which duplicate_campaign_ids already narrows
+    # to them.  Each count is its own partially aggregated branch of one plan.
+    per_id = p.groupBy("id").agg(rows().alias("_n"))
+    id_counts = per_id.agg(
+        rows().alias("_ids"), F.sum(F.when(F.col("_n") == 1, 1).otherwise(0)).alias("_singles")
+    )
+    versions = duplicate_campaign_ids(p).agg(F.sum("versions").alias("_versions"))
     stacked = (
         stack(counts, checks)
-        .unionByName(stack(distinct_rows, [("repeated_rows", -F.col("n"))]))
-        .unionByName(stack(distinct_ids, [("repeated_ids", -F.col("n"))]))
+        .unionByName(
+            stack(
+                id_counts,
+                [("repeated_ids", -F.col("_ids")), ("repeated_rows", -F.col("_singles"))],
+            )
+        )
+        .unionByName(stack(versions, [("repeated_rows", -F.col("_versions"))]))
     )
     return (
         stacked.groupBy("_pos", "check")
