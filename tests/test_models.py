@@ -28,6 +28,14 @@ def test_classifier_scores_every_id_and_beats_chance_on_held_out_rows(spark, scr
     saved = os.listdir(os.path.join(scratch, "model"))
     assert len(saved) == 1
     assert set(os.listdir(os.path.join(scratch, "model", saved[0]))) >= {"model", "metrics"}
+    from pyspark.ml import PipelineModel
+
+    saved_model = PipelineModel.load(os.path.join(scratch, "model", saved[0], "model"))
+    reloaded = {
+        r["id"]: r["success_probability"]
+        for r in models.score_campaigns(saved_model, models.campaign_features(p, c)).collect()
+    }
+    assert max(abs(reloaded[r["id"]] - r["success_probability"]) for r in rows) < 1e-9
     again = models.success_classifier(spark, p, c, os.path.join(scratch, "model"), seed=42)
     a = {r["id"]: r["success_probability"] for r in rows}
     b = {r["id"]: r["success_probability"] for r in again.collect()}
