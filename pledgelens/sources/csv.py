@@ -5,6 +5,11 @@ field are doubled, and quoted fields may span lines.  An empty unquoted field
 is NULL; a quoted empty string stays an empty string.  Values are parsed with
 the declared schema (never inferred); a record that does not fit it goes to
 the quarantine with its raw text instead of the output.
+
+Quoted fields may hold line breaks, so a file cannot be split at arbitrary
+byte offsets: each file is parsed by one task.  Deliveries should therefore
+come as many moderately sized files (as ``write_projects_csv`` writes them),
+which Spark reads in parallel.
 """
 
 from __future__ import annotations
