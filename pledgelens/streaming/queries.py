@@ -11,8 +11,9 @@
   watermark; a week is emitted once the watermark passes its end, and rows
   arriving later than the allowed lateness are left out by design.
 
-Each function starts the query and returns the ``StreamingQuery``; pass
-``available_now=True`` to process what is present and stop.
+Each function starts the query and returns the ``StreamingQuery``.  With
+``available_now=True`` (the default) it processes what is present and stops;
+otherwise it starts a micro-batch every ``interval``.
 """
 
 from __future__ import annotations
@@ -39,16 +40,26 @@ def read_projects_stream(
     return reader.parquet(folder)
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+# How often a continuously running query starts a micro-batch.
+DEFAULT_INTERVAL = "10 seconds"
+
+
+def _start(writer, checkpoint: str, available_now: bool, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
-def prepare_stream(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def prepare_stream(
+    stream: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = DEFAULT_INTERVAL,
+) -> StreamingQuery:
     """Append prepared rows to the Parquet table at ``out_path``."""
     writer = prepare_projects(stream).writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, interval)
 
 
 def _publish_each(result_root: str, finish):
@@ -68,7 +79,11 @@ def _monthly_finish(batch: DataFrame) -> DataFrame:
 
 
 def monthly_outcomes_stream(
-    stream: DataFrame, result_root: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    result_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Per creation month: campaigns, successes and USD pledged, kept current as files arrive."""
     agg = (
@@ -77,7 +92,7 @@ def monthly_outcomes_stream(
         .agg(F.count(F.lit(1)).alias("_n"), F.sum(success_flag()).alias("_wins"), F.sum(pledged_usd()).alias("_usd"))
     )
     writer = agg.writeStream.outputMode("complete").foreachBatch(_publish_each(result_root, _monthly_finish))
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, interval)
 
 
 def _totals_finish(batch: DataFrame) -> DataFrame:
@@ -87,16 +102,24 @@ def _totals_finish(batch: DataFrame) -> DataFrame:
 
 
 def outcome_totals_stream(
-    stream: DataFrame, result_root: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    result_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Running campaign counts and USD pledged per state value as stored."""
     agg = stream.groupBy("state").agg(F.count(F.lit(1)).alias("_n"), F.sum(pledged_usd()).alias("_usd"))
     writer = agg.writeStream.outputMode("complete").foreachBatch(_publish_each(result_root, _totals_finish))
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, interval)
 
 
 def latest_snapshot_stream(
-    stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    table_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """Upsert every micro-batch into the campaign table at ``table_root`` (one row per id)."""
 
@@ -105,7 +128,7 @@ def latest_snapshot_stream(
         publish(merge_snapshots(read_latest(spark, table_root), batch), table_root)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, interval)
 
 
 def weekly_funds_stream(
@@ -114,6 +137,7 @@ def weekly_funds_stream(
     checkpoint: str,
     lateness: str = "14 days",
     available_now: bool = True,
+    interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
     """USD raised per deadline week (weeks start on Monday), closed by an event-time watermark."""
     # The event time is the deadline as an instant; windows are aligned on the
@@ -138,4 +162,4 @@ def weekly_funds_stream(
         )
     )
     writer = weeks.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, interval)

@@ -102,3 +102,22 @@ def test_weekly_funds_equal_batch_figures_for_closed_weeks(spark):
         assert (r["campaigns"], r["successful"], r["raised_usd"]) == (e["campaigns"], e["successful"], e["raised_usd"])
     # Only the most recent weeks, within the allowed lateness of the latest deadline, stay open.
     assert len(expected) - len(streamed) <= 3
+
+
+def test_a_continuously_running_query_can_be_stopped_and_resumed(spark, scratch):
+    p = jobs.projects(spark, data_dir("odd"))
+    first, second = p.randomSplit([0.5, 0.5], seed=11)
+    inbox, out, ckpt = (os.path.join(scratch, n) for n in ("inbox", "out", "ckpt"))
+    first.write.parquet(inbox, mode="append")
+    q = streams.prepare_stream(
+        streams.read_projects_stream(spark, inbox, pattern="part-*.parquet"), out, ckpt, available_now=False, interval="1 second"
+    )
+    q.processAllAvailable()
+    q.stop()
+    second.write.parquet(inbox, mode="append")
+    q = streams.prepare_stream(
+        streams.read_projects_stream(spark, inbox, pattern="part-*.parquet"), out, ckpt, available_now=False, interval="1 second"
+    )
+    q.processAllAvailable()
+    q.stop()
+    assert _rows(spark.read.parquet(out)) == _rows(prepare_projects(p))
