@@ -44,7 +44,7 @@ def read_projects_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     """``(rows, quarantine)``: conforming rows, and ``(raw_record)`` for the rest.
 
     Fields are read as text and converted with ``try_cast`` to the declared
-    types, so a record is judged on every column whatever a later query
+    types, so a record is checked on every column whatever a later query
     selects.  A record is quarantined when a non-empty field does not convert
     or when the parser flags it as malformed (too few or too many fields);
     its raw text is the parser's copy of the record, or the record
