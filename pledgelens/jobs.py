@@ -22,6 +22,7 @@ from pledgelens.plans import categories as cat
 from pledgelens.plans.prepare import prepare_projects
 from pledgelens.plans.runner import run_all_reports as _run_all_reports
 from pledgelens.session import job_folder
+from pledgelens.sources.schemas import PREPARED
 from pledgelens.sources.store import read_latest
 from pledgelens.streaming import queries as streams
 from pledgelens.sources.tables import load_campaign_tables as _load_campaign_tables
@@ -320,7 +321,7 @@ def _projects_stream(spark, source_dir):
 def prepare_projects_stream(spark, source_dir):
     out, ckpt = _stream_paths(spark, "prepared_stream", source_dir)
     streams.prepare_stream(_projects_stream(spark, source_dir), out, ckpt).awaitTermination()
-    return spark.read.parquet(out)
+    return spark.read.schema(PREPARED).parquet(out)
 
 
 def monthly_outcomes_stream(spark, source_dir):
@@ -344,7 +345,7 @@ def latest_snapshot_stream(spark, source_dir):
 def weekly_funds_with_watermark(spark, source_dir):
     out, ckpt = _stream_paths(spark, "weekly_funds_stream", source_dir)
     streams.weekly_funds_stream(_projects_stream(spark, source_dir), out, ckpt).awaitTermination()
-    return spark.read.parquet(out)
+    return spark.read.schema(streams.WEEKLY_FUNDS_SCHEMA).parquet(out)
 
 
 def main(argv: list[str]) -> int:

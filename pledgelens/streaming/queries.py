@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
 from pledgelens.functions.numeric import round_money, success_flag
 from pledgelens.functions.time import MAX_EPOCH_SECONDS, epoch_to_datetime, year_month
@@ -40,6 +41,18 @@ def read_projects_stream(
     return reader.parquet(folder)
 
 
+# Output of ``weekly_funds_stream``; fixed so that an output with no closed
+# week yet still reads as an empty table.
+WEEKLY_FUNDS_SCHEMA = StructType(
+    [
+        StructField("week_start", TimestampNTZType()),
+        StructField("week_end", TimestampNTZType()),
+        StructField("campaigns", LongType()),
+        StructField("successful", LongType()),
+        StructField("raised_usd", DoubleType()),
+    ]
+)
+
 # How often a continuously running query starts a micro-batch.
 DEFAULT_INTERVAL = "10 seconds"
 
