@@ -9,14 +9,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from pledgelens.session import work_root
 
 
 def texts_of(docs: DataFrame, *more: str) -> DataFrame:
     """``doc_id`` as long, ``text`` as UTF-8 bytes, and the named extra columns."""
+    # Without a needless cast, Spark sees that two uses of a table are the same and reads it once.
+    doc_id = F.col("doc_id")
     return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
+        doc_id if docs.schema["doc_id"].dataType == LongType() else doc_id.cast("long").alias("doc_id"),
         F.col("text").cast("string").cast("binary").alias("text"),
         *more,
     )
