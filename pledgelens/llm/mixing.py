@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pledgelens.llm.batches import saved
+
 SEED = 17
 RANGES = 256
 # Words that the dynamic programme distributes, at most.
@@ -127,6 +129,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), share: Frac
     sized = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count().alias("size")
     )
+    # Written once, without the texts, as each of the steps below reads it.
+    sized = saved(sized, "word-counts")
     place = F.xxhash64("doc_id", F.lit(seed))
     ranked = sized.withColumns({"place": place, "range": F.shiftrightunsigned(place, 56).cast("int")})
     histogram = sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("documents"))
