@@ -139,14 +139,12 @@ def fit(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS, vocabulary_
     At most ``per_language`` documents of each language are used, those whose hashed ``doc_id``
     is smallest.  Their word counts come to the driver.
     """
+    labelled = labelled.where("text is not null and lang is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (
-        labelled.where("text is not null and lang is not null")
-        .select("doc_id", "text", "lang")
-        .withColumn("n", F.row_number().over(order))
-        .where(F.col("n") <= per_language)
-        .select("doc_id", F.col("text").cast("binary").alias("text"), "lang")
-    )
+    # Only ids meet in the window; at most ``per_language`` of each language come to the driver.
+    chosen = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    ids = [r.doc_id for r in chosen.select("doc_id").collect()]
+    sample = labelled.where(F.col("doc_id").isin(ids)).select(F.col("text").cast("binary").alias("text"), "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
