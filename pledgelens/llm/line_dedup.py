@@ -17,7 +17,7 @@ SKETCH_BITS = 10
 ERROR = 1.04 / 2 ** (SKETCH_BITS / 2)
 # Estimates within so many standard errors of the threshold are counted exactly.
 NEAR = 5
-BLANK = r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$"
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def _lines(text: str = "text") -> Column:
@@ -26,7 +26,7 @@ def _lines(text: str = "text") -> Column:
 
 def _hash(line: Column) -> Column:
     """The line's hash without white space around it; NULL for a blank line."""
-    bare = F.regexp_replace(line, BLANK, "")
+    bare = F.btrim(line, F.lit(WHITE_SPACE))
     return F.when(bare != "", F.xxhash64(bare))
 
 
