@@ -23,23 +23,25 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pledgelens.llm.batches import saved, slices, texts_of
+from pledgelens.llm.bpe import byte_letters
 from pledgelens.session import work_root
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
-LANES = 512
-CHECKPOINT = 256
+LANES = 2048
+CHECKPOINT = 128
 # Ids of a block, as far as whole documents allow.
 BLOCK_IDS = 1 << 20
 # Frequencies add up to this power of two.
 SCALE_BITS = 20
 LOW = np.uint64(1 << 31)
 WORD = np.uint64(32)
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 REMEMBERED_LENGTH = 40
 # A space between two other characters always begins a token.
 CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -56,23 +58,40 @@ class Tokens:
         self.library.no_truncation()
         self.library.no_padding()
         self.known: dict[str, bytes] = {}
+        self.letters = byte_letters()
+        self.marks = {c: array("I", self.library.encode(c, add_special_tokens=False).ids).tobytes() for c in ",."}
+
+    def _stretch(self, part: str) -> bytes:
+        """The ids of one stretch.  A word needs no splitting; a mark after it is a token of its own."""
+        if (mark := part[-1:]) in self.marks and len(part) > 2 and part[-2].isalpha():
+            word = part[:-1]
+            ids = self.known.get(word)
+            if ids is None:
+                ids = self._stretch(word)
+                if len(word) <= REMEMBERED_LENGTH:
+                    self.known[word] = ids
+            return ids + self.marks[mark]
+        if part[:1] == " " and part[1:].isalpha():
+            word = part[1:] if part.isascii() else "".join(map(self.letters.__getitem__, part[1:].encode()))
+            return array("I", [token.id for token in self.library.model.tokenize(self.letters[32] + word)]).tobytes()
+        return array("I", self.library.encode(part, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        parts = []
+        known, out = self.known, []
         for text in texts:
+            if len(known) > REMEMBERED:
+                known.clear()
             own = CUT.split(text) if UNEVEN.search(text) else text.split(" ")
-            parts.append([own[0], *map(" ".__add__, own[1:])])
-        known = self.known
-        fresh = list({p for own in parts for p in own if p not in known})
-        for part, found in zip(fresh, self.library.encode_batch_fast(fresh, add_special_tokens=False)):
-            known[part] = array("I", found.ids).tobytes()
-        out = [b"".join(map(known.__getitem__, own)) for own in parts]
-        for part in fresh:
-            if len(part) > REMEMBERED_LENGTH:
-                del known[part]
+            own = [own[0], *map(" ".__add__, own[1:])]
+            ids = list(map(known.get, own))
+            if None in ids:
+                for i, found in enumerate(ids):
+                    if found is None:
+                        ids[i] = found = self._stretch(own[i])
+                        if len(own[i]) <= REMEMBERED_LENGTH:
+                            known[own[i]] = found
+            out.append(b"".join(ids))
         return out
 
 
@@ -184,20 +203,21 @@ class Coder:
         return out[:done]
 
 
-BLOCK = "first_id long, doc_ids array<long>, sizes array<long>, checksums array<long>, n long, stream binary, states binary, places array<long>"
+BLOCK = "part long, before long, first_id long, doc_ids array<long>, sizes array<long>, checksums array<long>, n long, stream binary, states binary, places array<long>"
 
 
 def _blocks(ids: np.ndarray, frequencies: np.ndarray, block_ids: int) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, names, parts, held = Coder(ids, frequencies), [], [], 0
+        part, before = TaskContext.get().partitionId(), 0
 
         def block() -> pa.RecordBatch:
             joined = np.concatenate(parts)
             stream, states, places = coder.encode(joined)
             sums = [zlib.crc32(p) for p in parts]
             first = next((i for i in names if i is not None), None)
-            row = [first, names, [len(p) for p in parts], sums, len(joined), stream, states, places]
-            types = [pa.int64(), *[pa.list_(pa.int64())] * 3, pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
+            row = [part, before, first, names, [len(p) for p in parts], sums, len(joined), stream, states, places]
+            types = [*[pa.int64()] * 3, *[pa.list_(pa.int64())] * 3, pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], BLOCK.replace(",", "").split()[::2])
 
         for batch in slices(batches, "halves"):
@@ -205,6 +225,7 @@ def _blocks(ids: np.ndarray, frequencies: np.ndarray, block_ids: int) -> Callabl
                 own = _ids(halves)
                 if parts and held + len(own) > block_ids:
                     yield block()
+                    before += held
                     names, parts, held = [], [], 0
                 names.append(doc_id)
                 parts.append(own)
@@ -251,12 +272,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     coder = _coder(spark, folder)
     blocks = spark.read.schema(BLOCK).parquet(f"{folder}/blocks")
-    # A row per block, without its stream: a millionth of the ids or so.
-    order = Window.orderBy(F.col("first_id").asc_nulls_first(), "last_id", "tie").rowsBetween(Window.unboundedPreceding, -1)
-    key = [F.element_at("doc_ids", -1).alias("last_id"), F.xxhash64("checksums", "sizes").alias("tie")]
-    starts = blocks.select("first_id", *key, "n").withColumn("begin", F.coalesce(F.sum("n").over(order), F.lit(0)))
-    on = [F.col(f"b.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ("first_id", "last_id", "tie")]
-    placed = blocks.select("*", *key).alias("b").join(starts.alias("s"), on[0] & on[1] & on[2]).select("b.*", "begin")
+    # A row for each task that wrote blocks, in the order of the documents.
+    order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = blocks.groupBy("part").agg(F.sum("n").alias("ids"))
+    begins = parts.select("part", F.coalesce(F.sum("ids").over(order), F.lit(0)).alias("begin"))
+    placed = blocks.join(F.broadcast(begins), "part")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "stream", 1_000_000):
@@ -267,9 +287,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 parts = [ids[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist())]
                 sums = [zlib.crc32(p) for p in parts]
                 if sums != row["checksums"]:
-                    raise ValueError(f"damaged block: documents {row['first_id']} to {row['last_id']}")
+                    raise ValueError(f"damaged block: documents from {row['first_id']} on")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["begin"]), pa.array(row["sizes"], pa.int64()), pa.array(sums, pa.int64()), pa.array(parts, pa.binary())],
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["begin"] + row["before"]), pa.array(row["sizes"], pa.int64()), pa.array(sums, pa.int64()), pa.array(parts, pa.binary())],
                     ["doc_id", "start", "n_tokens", "checksum", "token_ids"],
                 )
 

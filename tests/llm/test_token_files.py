@@ -20,16 +20,16 @@ def library():
     return Tokenizer.from_file(PATH)
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=60, deadline=None)
 @given(texts=st.lists(st.one_of(st.text(), st.text(" \n\ta'\x1c\x85b"))))
 def test_stretches_encode_like_whole_texts(library, texts):
-    texts += [" a  b   c \n d\n\ne ", "<|endoftext|> x <|endoftext|>", "a" * 500 + " b"]
-    got = [np.frombuffer(ids, "<u4").tolist() for ids in Tokens(PATH).encode(texts)] if len(texts) < 5 else []
-    for ids, text in zip(got, texts):
+    texts = texts[:4] + ["Wörter, und Worte. ça é. ٣, x.", " a  b   c \n d\n\ne ", "<|endoftext|> x <|endoftext|>", "a" * 500 + " b"]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in Tokens(PATH).encode(texts)]
+    for ids, text in zip(got, texts, strict=True):
         assert ids == library.encode(text, add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("n", [0, 1, 511, 512, 513, 300_000])
+@pytest.mark.parametrize("n", [0, 1, 2047, 2048, 2049, 900_000])
 def test_coder_round_trip_from_every_checkpoint(n):
     rng = np.random.default_rng(n)
     ids = np.minimum(rng.geometric(0.01, n) - 1, 5000) * 10
@@ -37,8 +37,8 @@ def test_coder_round_trip_from_every_checkpoint(n):
     coder = Coder(known, scaled(counts))
     stream, states, places = coder.encode(ids)
     for k in range(max(1, len(places))):
-        assert (coder.decode(stream, states, places, n, k) == ids[k * 512 * 256 :]).all()
-    if n == 300_000:
+        assert (coder.decode(stream, states, places, n, k) == ids[k * token_files.LANES * token_files.CHECKPOINT :]).all()
+    if n == 900_000:
         chance = counts / counts.sum()
         assert 8 * len(stream) < -1.01 * n * (chance * np.log2(chance)).sum()
 
