@@ -115,5 +115,9 @@ def funded_ratio(pledged: Column | str = "pledged", goal: Column | str = "goal")
 
 
 def mean_rounded(value: Column, places: int) -> Column:
-    """Mean of a decimal column, rounded half away from zero, as a double."""
-    return F.round(F.avg(value), places).cast("double")
+    """Mean of a decimal column, rounded half away from zero, as a double.
+
+    Ratios such as a third are cut at their last decimal place.  Rounding their mean to ten
+    places first restores means that are exact, ties included.
+    """
+    return F.round(F.round(F.avg(value), 10), places).cast("double")

@@ -23,7 +23,7 @@ from pledgelens.plans.prepare import prepare_projects
 from pledgelens.plans.runner import run_all_reports as _run_all_reports
 from pledgelens.session import job_folder
 from pledgelens.sources.schemas import PREPARED
-from pledgelens.sources.store import read_latest
+from pledgelens.sources.store import files_digest, read_latest
 from pledgelens.streaming import queries as streams
 from pledgelens.sources.tables import load_campaign_tables as _load_campaign_tables
 from pledgelens.sources.tables import read_table, table_path
@@ -304,7 +304,10 @@ def run_all_reports(spark, source_dir):
         projects(spark, source_dir),
         categories(spark, source_dir),
         locations_table(spark, source_dir),
-        job_folder(spark, "all_reports", source_dir),
+        # New data gives a new folder, so a finished run is reused only for the same files.
+        job_folder(spark, "all_reports", source_dir)
+        + "/"
+        + files_digest(spark, [table_path(source_dir, t) for t in ("projects", "categories", "locations")]),
     )
 
 
@@ -315,7 +318,8 @@ def _stream_paths(spark, job, source_dir):
 
 
 def _projects_stream(spark, source_dir):
-    return streams.read_projects_stream(spark, source_dir, pattern="projects*.parquet")
+    # The pattern stands for the table itself, so it matches a single file and a folder of files.
+    return streams.read_projects_stream(spark, f"{source_dir}/projects*.parquet")
 
 
 def prepare_projects_stream(spark, source_dir):
@@ -345,7 +349,7 @@ def latest_snapshot_stream(spark, source_dir):
 def weekly_funds_with_watermark(spark, source_dir):
     out, ckpt = _stream_paths(spark, "weekly_funds_stream", source_dir)
     streams.weekly_funds_stream(_projects_stream(spark, source_dir), out, ckpt).awaitTermination()
-    return spark.read.schema(streams.WEEKLY_FUNDS_SCHEMA).parquet(out)
+    return read_latest(spark, out)
 
 
 def main(argv: list[str]) -> int:

@@ -2,7 +2,7 @@
 
 All of these are single-pass aggregates with bounded state: HyperLogLog
 sketches for distinct counts, Greenwald-Khanna quantile summaries for
-medians and percentiles, and Misra-Gries summaries for heavy hitters.  Each
+medians and percentiles, and frequent-item sketches for heavy hitters.  Each
 merges partial states, so a hot key never concentrates work in one task.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pledgelens.functions.time import year_of
 from pledgelens.operators.joins import join_category
-from pledgelens.operators.sketches import heavy_hitters
 from pledgelens.plans.measures import campaign_days, pledged_usd, rows
 
 # HyperLogLog with 2^14 registers: about 0.8% standard error.  Small sets are
@@ -63,12 +62,24 @@ def approx_median_days_by_year(p: DataFrame) -> DataFrame:
     )
 
 
-def approx_heavy_locations(p: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
-    """Location ids holding at least ``share`` of all rows, with approximate counts, in one pass."""
-    hh = heavy_hitters(p, "location_id", share, counters)
-    return hh.select("location_id", F.col("estimate").alias("est_projects"))
+def approx_heavy_locations(p: DataFrame, share: float = 0.01, tracked: int = 100_000) -> DataFrame:
+    """Location ids holding at least ``share`` of all rows, with approximate counts, in one pass.
+
+    A sketch of ``tracked`` ids is wrong by a few rows in 100,000 at most.  Ids whose estimate is
+    up to a twentieth under the share are listed too, so that none at the limit is missed.
+    """
+    top = F.expr(f"approx_top_k(location_id, {int(1.1 / share)}, {tracked})")
+    found = p.agg(rows().alias("_n"), top.alias("_top")).select("_n", F.explode("_top").alias("_t"))
+    return found.filter(F.col("_t.item").isNotNull() & (F.col("_t.count") >= F.col("_n") * F.lit(0.95 * share))).select(
+        F.col("_t.item").alias("location_id"), F.col("_t.count").cast("bigint").alias("est_projects")
+    )
 
 
 def sample_projects(p: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A Bernoulli sample: each row is kept independently with probability ``fraction``."""
-    return p.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A Bernoulli sample: each row is kept independently with probability ``fraction``.
+
+    ``p`` is read from files.  A row's place in its file and the seed decide, so the sample
+    does not depend on how Spark splits the files.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index", F.lit(seed))
+    return p.filter(F.pmod(place, F.lit(10**9)) < F.lit(round(fraction * 10**9)))

@@ -24,7 +24,9 @@ def write_prepared_partitioned(spark: SparkSession, projects: DataFrame, root: s
     Reports bounded by date then read only the years they need through
     partition pruning.  The new version replaces the old one atomically.
     """
-    publish(with_created_year(prepare_projects(projects)), root, partition_by=["created_year"])
+    # Rebalanced by year, a task writes few years, and a large year is split among tasks.
+    by_year = with_created_year(prepare_projects(projects)).hint("rebalance", "created_year")
+    publish(by_year, root, partition_by=["created_year"])
     return read_latest(spark, root).withColumn("created_year", F.col("created_year").cast("bigint"))
 
 

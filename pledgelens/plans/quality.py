@@ -52,12 +52,15 @@ def duration_outliers(p: DataFrame, lo: int = 1, hi: int = 365) -> DataFrame:
     )
 
 
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def _invalid_epoch(c: str) -> F.Column:
     return (F.col(c) < 0) | (F.col(c) > MAX_EPOCH_SECONDS)
 
 
 def data_quality_profile(p: DataFrame) -> DataFrame:
-    """Ten named checks with the number of rows each one matches.
+    """Ten named checks with the number of rows each one matches; fails if there are no rows.
 
     ``repeated_rows`` and ``repeated_ids`` need exact distinct counts; both are
     computed with map-side partial aggregation, so a heavily repeated row or id
@@ -70,7 +73,7 @@ def data_quality_profile(p: DataFrame) -> DataFrame:
 
     counts = p.agg(
         rows().alias("rows"),
-        flag(F.col("state").isNotNull() & (F.lower(F.trim(F.col("state"))) != F.col("state"))).alias(
+        flag(F.col("state").isNotNull() & (F.lower(F.btrim(F.col("state"), F.lit(WHITE_SPACE))) != F.col("state"))).alias(
             "noncanonical_state"
         ),
         flag(F.col("state").isNull()).alias("null_state"),
@@ -86,7 +89,7 @@ def data_quality_profile(p: DataFrame) -> DataFrame:
         flag(F.col("pledged") > F.col("goal") * F.lit(10)).alias("overfunded_10x"),
     )
     checks = [
-        ("rows", F.col("rows")),
+        ("rows", F.when(F.col("rows") == 0, F.raise_error(F.lit("projects has no rows")).cast("bigint")).otherwise(F.col("rows"))),
         ("repeated_rows", F.col("rows")),
         ("repeated_ids", F.col("rows")),
         ("noncanonical_state", F.col("noncanonical_state")),

@@ -36,7 +36,7 @@ DATA_QUALITY_PROFILE_SQL = f"""
 WITH {PREPARED},
 c AS (
   SELECT count(*) AS n,
-         sum(CASE WHEN state IS NOT NULL AND lower(trim(state)) <> state THEN 1 ELSE 0 END) AS noncanonical_state,
+         sum(CASE WHEN state IS NOT NULL AND lower(trim(state, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32))) <> state THEN 1 ELSE 0 END) AS noncanonical_state,
          CAST(sum(CASE WHEN state IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_state,
          sum(CASE WHEN goal = 0 THEN 1 ELSE 0 END) AS zero_goal,
          sum(CASE WHEN {_bad('created_at')} OR {_bad('launched_at')} OR {_bad('deadline')}

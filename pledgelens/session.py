@@ -56,5 +56,8 @@ def work_root(spark: SparkSession) -> str:
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job's outputs over one source folder."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    # Hadoop qualifies the path, so remote folders do not depend on the current one.
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    qualified = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path)
+    tag = hashlib.sha1(str(qualified.toString()).encode()).hexdigest()[:12]
     return os.path.join(work_root(spark), "pledgelens", tag, job)

@@ -36,39 +36,40 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    "columnPruning": "false",
     "columnNameOfCorruptRecord": CORRUPT,
 }
 
 
+# One column more than the files have: the parser then reports every record's raw text.
+BEYOND = "_beyond"
+
+
 def read_projects_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """``(rows, quarantine)``: conforming rows, and ``(raw_record)`` for the rest.
 
-    Fields are read as text and converted with ``try_cast`` to the declared
-    types, so a record is checked on every column whatever a later query
-    selects.  A record is quarantined when a non-empty field does not convert
-    or when the parser flags it as malformed (too few or too many fields);
-    its raw text is the parser's copy of the record, or the record
-    re-serialised as CSV when only a conversion failed.
+    Fields are read as text and converted to the declared types, so a record is checked on
+    every column whatever a later query selects.  A record is quarantined, with its text as
+    delivered, when it has too few or too many fields, has no ``id``, or holds a value that its
+    column's type cannot hold exactly (such as a third decimal place in an amount).
     """
-    text_schema = StructType(
-        [StructField(f.name, StringType()) for f in PROJECTS.fields] + [StructField(CORRUPT, StringType())]
-    )
-    parsed = spark.read.options(**CSV_OPTIONS).schema(text_schema).csv(path)
     names = [f.name for f in PROJECTS.fields]
+    schema = StructType([StructField(n, StringType()) for n in (*names, BEYOND, CORRUPT)])
+    parsed = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
     raw = parsed.select(
         *[F.when(F.col(n) == F.lit(QUOTED_EMPTY), F.lit("")).otherwise(F.col(n)).alias(n) for n in names],
-        CORRUPT,
+        F.coalesce(CORRUPT, F.concat_ws(",", *names, BEYOND)).alias(CORRUPT),
     )
+    separators = F.regexp_count(F.regexp_replace(CORRUPT, '"[^"]*"', ""), F.lit(","))
+    bad = (separators != len(names) - 1) | F.col("id").isNull()
     typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in PROJECTS.fields}
-    failed = F.lit(False)
     for f in PROJECTS.fields:
         if not isinstance(f.dataType, StringType):
-            failed = failed | (F.col(f.name).isNotNull() & typed[f.name].isNull())
-    bad = failed | F.col(CORRUPT).isNotNull()
+            # More decimal places than any column has show what the declared type would round.
+            exact = F.col(f.name).try_cast("decimal(38,12)").eqNullSafe(typed[f.name])
+            bad = bad | (F.col(f.name).isNotNull() & (typed[f.name].isNull() | ~exact))
     rows = raw.filter(~bad).select(*[typed[n].alias(n) for n in names])
-    record = F.coalesce(F.col(CORRUPT), F.to_csv(F.struct(*names), {"quote": '"', "escape": '"'}))
-    quarantine = raw.filter(bad).select(record.alias("raw_record"))
-    return rows, quarantine
+    return rows, raw.filter(bad).select(F.col(CORRUPT).alias("raw_record"))
 
 
 def write_projects_csv(df: DataFrame, path: str) -> None:

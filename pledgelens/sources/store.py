@@ -12,6 +12,7 @@ object stores.
 from __future__ import annotations
 
 import datetime
+import hashlib
 import os
 import uuid
 
@@ -26,6 +27,18 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """Changes when a file under ``paths`` is added, removed, or written again."""
+    found = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()}\t{f.getLen()}\t{f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
+
 def new_version() -> str:
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"v{stamp}-{uuid.uuid4().hex[:8]}"

@@ -100,7 +100,9 @@ def read_table(
     if fmt == "parquet":
         df = spark.read.parquet(path)
     else:
-        df = spark.read.format(fmt).schema(schema).option("header", "true").load(path)
+        if fmt == "csv":
+            raise ValueError("read CSV deliveries with pledgelens.sources.csv, which keeps unreadable records apart")
+        df = spark.read.format(fmt).schema(schema).load(path)
     df = conform(df, schema, table)
     return collate_labels(df, table, collation) if collation else df
 

@@ -7,9 +7,9 @@
   publishes the complete, small result as a new table version.
 * ``latest_snapshot_stream`` upserts each micro-batch into the campaign table
   keyed by id; the merge is idempotent, so a replayed batch changes nothing.
-* ``weekly_funds_stream`` sums USD raised per deadline week with an event-time
-  watermark; a week is emitted once the watermark passes its end, and rows
-  arriving later than the allowed lateness are left out by design.
+* ``weekly_funds_stream`` keeps running totals per deadline week, a few hundred
+  rows.  A week is closed once campaigns are created that much later than its
+  end; a row that still arrives for a closed week corrects its figures.
 
 Each function starts the query and returns the ``StreamingQuery``.  With
 ``available_now=True`` (the default) it processes what is present and stops;
@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
 from pledgelens.functions.numeric import round_money, success_flag
 from pledgelens.functions.time import MAX_EPOCH_SECONDS, epoch_to_datetime, year_month
@@ -33,26 +32,17 @@ from pledgelens.sources.store import publish, read_latest
 
 
 def read_projects_stream(
-    spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, pattern: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(PROJECTS).option("pathGlobFilter", pattern)
+    """Snapshot files at ``path``, which may hold wildcards; ``pattern`` filters file names."""
+    reader = spark.readStream.schema(PROJECTS)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
-# Output of ``weekly_funds_stream``; fixed so that an output with no closed
-# week yet still reads as an empty table.
-WEEKLY_FUNDS_SCHEMA = StructType(
-    [
-        StructField("week_start", TimestampNTZType()),
-        StructField("week_end", TimestampNTZType()),
-        StructField("campaigns", LongType()),
-        StructField("successful", LongType()),
-        StructField("raised_usd", DoubleType()),
-    ]
-)
-
 # How often a continuously running query starts a micro-batch.
 DEFAULT_INTERVAL = "10 seconds"
 
@@ -144,35 +134,48 @@ def latest_snapshot_stream(
     return _start(writer, checkpoint, available_now, interval)
 
 
+def _weekly_finish(lateness_days: int):
+    def finish(batch: DataFrame) -> DataFrame:
+        latest = batch.agg(F.max("_created")).first()[0] or 0
+        end = F.unix_seconds(F.col("week.end"))
+        return batch.filter(end + F.lit(lateness_days * 86400) <= F.lit(latest)).select(
+            epoch_to_datetime(F.unix_seconds(F.col("week.start"))).alias("week_start"),
+            epoch_to_datetime(end).alias("week_end"),
+            F.col("_n").cast("bigint").alias("campaigns"),
+            F.col("_wins").cast("bigint").alias("successful"),
+            round_money(F.col("_usd")).alias("raised_usd"),
+        )
+
+    return finish
+
+
 def weekly_funds_stream(
     stream: DataFrame,
-    out_path: str,
+    result_root: str,
     checkpoint: str,
-    lateness: str = "14 days",
+    lateness_days: int = 14,
     available_now: bool = True,
     interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """USD raised per deadline week (weeks start on Monday), closed by an event-time watermark."""
-    # The event time is the deadline as an instant; windows are aligned on the
-    # epoch, so week boundaries do not depend on the session time zone.
-    valid = F.col("deadline").between(0, MAX_EPOCH_SECONDS)
-    prepared = stream.withColumn("_event", F.when(valid, F.timestamp_seconds("deadline")))
+    """USD raised per closed deadline week (weeks start on Monday).
+
+    A deadline lies ahead of its campaign's creation, so it says nothing about how far the
+    data has come; the latest creation time does.  A week is closed when that time is
+    ``lateness_days`` past the week's end.  No row is left out: the figures depend on the
+    rows that have arrived, not on their order or their files.
+    """
+    valid = lambda c: F.when(F.col(c).between(0, MAX_EPOCH_SECONDS), F.col(c))
+    # Windows are aligned on the epoch, so week boundaries do not depend on the session time zone.
+    week = F.window(F.timestamp_seconds(valid("deadline")), "7 days", startTime="4 days")
     weeks = (
-        prepared.filter(F.col("_event").isNotNull())
-        .withWatermark("_event", lateness)
-        .groupBy(F.window("_event", "7 days", startTime="4 days").alias("week"))
+        stream.filter(valid("deadline").isNotNull())
+        .groupBy(week.alias("week"))
         .agg(
             F.count(F.lit(1)).alias("_n"),
             F.sum(success_flag()).alias("_wins"),
             F.sum(pledged_usd()).alias("_usd"),
-        )
-        .select(
-            epoch_to_datetime(F.unix_seconds(F.col("week.start"))).alias("week_start"),
-            epoch_to_datetime(F.unix_seconds(F.col("week.end"))).alias("week_end"),
-            F.col("_n").cast("bigint").alias("campaigns"),
-            F.col("_wins").cast("bigint").alias("successful"),
-            round_money(F.col("_usd")).alias("raised_usd"),
+            F.max(valid("created_at")).alias("_created"),
         )
     )
-    writer = weeks.writeStream.format("parquet").option("path", out_path).outputMode("append")
+    writer = weeks.writeStream.outputMode("complete").foreachBatch(_publish_each(result_root, _weekly_finish(lateness_days)))
     return _start(writer, checkpoint, available_now, interval)

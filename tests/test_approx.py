@@ -106,3 +106,13 @@ def test_sample_is_a_seeded_sub_multiset_of_the_right_size(spark):
     for r in rows:
         counts[repr(r)] -= 1
         assert counts[repr(r)] >= 0
+
+
+def test_sample_does_not_depend_on_file_splits(spark):
+    source = data_dir("sf0.01")
+    before = sorted(map(repr, jobs.sample_projects(spark, source).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert sorted(map(repr, jobs.sample_projects(spark, source).collect())) == before
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

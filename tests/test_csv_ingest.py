@@ -80,14 +80,14 @@ def test_unreadable_records_go_to_quarantine(spark, scratch):
     bad_count = '3,title,failed,10.00,20.00,USD,US,1.00000000,many,1,2,100,100,200,300'
     short = '4,too,few'
     long = '5,title,failed,10.00,20.00,USD,US,1.00000000,3,1,2,100,100,200,300,extra'
+    spaced = '6," spaced, ""quoted"" ",failed, 10,20.0x,USD,US,1.00000000,3,1,2,100,100,200,300'
+    third_place = '7,title,failed,10.009,20.00,USD,US,1.00000000,3,1,2,100,100,200,300'
+    no_id = ',title,failed,10.00,20.00,USD,US,1.00000000,3,1,2,100,100,200,300'
+    wrong = [bad_number, bad_count, short, long, long + ",more", spaced, third_place, no_id]
     os.makedirs(os.path.join(scratch, "in"))
     with open(os.path.join(scratch, "in", "projects.csv"), "w", encoding="utf-8") as f:
-        f.write("\n".join([header, good, bad_number, bad_count, short, long]) + "\n")
+        f.write("\n".join([header, good, *wrong]) + "\n")
     rows = ingest_projects_csv(spark, os.path.join(scratch, "in"), os.path.join(scratch, "q"))
     assert [r["id"] for r in rows.collect()] == [1]
-    raw = sorted(r["raw_record"] for r in read_latest(spark, os.path.join(scratch, "q")).collect())
-    assert len(raw) == 4
-    assert "4,too,few" in raw
-    assert any(r.endswith(",extra") for r in raw)
-    assert any("ten" in r for r in raw)
-    assert any("many" in r for r in raw)
+    raw = [r["raw_record"] for r in read_latest(spark, os.path.join(scratch, "q")).collect()]
+    assert sorted(r.rstrip("\n") for r in raw) == sorted(wrong)

@@ -55,3 +55,12 @@ def test_money_rounds_decimals_half_away_from_zero(spark):
 def test_reading_a_table_with_no_version(spark, scratch):
     assert latest_path(spark, scratch + "/none") is None
     assert read_latest(spark, scratch + "/none") is None
+
+
+def test_means_of_ratios_round_exact_ties_up(spark):
+    from pledgelens.functions.numeric import funded_ratio, mean_rounded
+
+    # 33.33..., 33.33..., 33.33... and 0.2 average exactly 25.05.
+    rows = [("1", "3"), ("1", "3"), ("1", "3"), ("1", "500")]
+    df = spark.createDataFrame(rows, "pledged string, goal string").selectExpr("cast(pledged as decimal(20,2)) pledged", "cast(goal as decimal(20,2)) goal")
+    assert df.agg(mean_rounded(funded_ratio(), 1)).first()[0] == 25.1

@@ -28,3 +28,24 @@ def test_runner_resumes_without_redoing_finished_reports(spark, scratch):
         assert full[name] == report(*args).count(), name
     again = {r["report"]: r["rows"] for r in run_all_reports(spark, p, c, l, out).collect()}
     assert again == full
+
+
+def test_new_data_gives_new_figures_and_the_same_data_resumes(spark, scratch):
+    source = data_dir("sf0.001")
+    for table in ("projects", "categories", "locations"):
+        rows = spark.read.parquet(f"{source}/{table}.parquet")
+        (rows.limit(500) if table == "projects" else rows).write.parquet(f"{scratch}/{table}.parquet")
+    first = {r.report: r.rows for r in jobs.run_all_reports(spark, scratch).collect()}
+    folder = jobs.job_folder(spark, "all_reports", scratch)
+    assert {r.report: r.rows for r in jobs.run_all_reports(spark, scratch).collect()} == first
+    assert len(os.listdir(folder)) == 1
+    jobs.projects(spark, source).write.mode("append").parquet(f"{scratch}/projects.parquet")
+    second = {r.report: r.rows for r in jobs.run_all_reports(spark, scratch).collect()}
+    assert second["duration_outliers"] == jobs.duration_outliers(spark, scratch).count() > first["duration_outliers"]
+    assert len(os.listdir(folder)) == 2
+
+
+def test_a_remote_source_has_one_folder_wherever_a_run_starts(spark, scratch, monkeypatch):
+    before = jobs.job_folder(spark, "x", "file:///data/campaigns")
+    monkeypatch.chdir(scratch)
+    assert jobs.job_folder(spark, "x", "file:///data/campaigns") == before == jobs.job_folder(spark, "x", "/data/campaigns")

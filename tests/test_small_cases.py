@@ -63,3 +63,18 @@ def test_a_missing_failed_cohort_still_has_its_row(spark):
     got = kpis.outcome_profiles(_projects(spark, rows)).collect()
     assert [r["profile"] for r in got] == ["Successful Project Profile", "Failed Project Profile"]
     assert all(v is None for v in list(got[1])[1:])
+
+
+def test_quality_profile_trims_all_white_space_and_fails_on_an_empty_table(spark):
+    import pytest
+
+    from pledgelens.plans.prepare import prepare_projects
+    from pledgelens.plans.quality import data_quality_profile
+    from pledgelens.sources.schemas import PROJECTS
+
+    row = {f.name: None for f in PROJECTS.fields}
+    p = spark.createDataFrame([tuple((row | {"id": 1, "state": s}).values()) for s in ("failed\t", "failed")], PROJECTS)
+    got = {r.check: r.rows for r in data_quality_profile(prepare_projects(p)).collect()}
+    assert got["noncanonical_state"] == 1
+    with pytest.raises(Exception, match="no rows"):
+        data_quality_profile(prepare_projects(p.limit(0))).collect()

@@ -1,11 +1,19 @@
 """Streaming queries: files arrive in two steps; the query is stopped and restarted between them."""
 
 import os
+from datetime import timedelta
+
+import pytest
+from pyspark.sql import functions as F
 
 from pledgelens import jobs
+from pledgelens.functions.numeric import round_money, success_flag
+from pledgelens.functions.time import MAX_EPOCH_SECONDS, epoch_to_datetime
 from pledgelens.operators.snapshots import merge_snapshots
 from pledgelens.plans import prepare_sql
+from pledgelens.plans.measures import pledged_usd
 from pledgelens.plans.prepare import prepare_projects
+from pledgelens.sources.schemas import PROJECTS
 from pledgelens.sources.store import read_latest
 from pledgelens.streaming import queries as streams
 
@@ -60,34 +68,33 @@ def test_outcome_totals_job_matches_sql(spark):
     assert_same_rows(jobs.outcome_totals_stream(spark, source), source, prepare_sql.OUTCOME_TOTALS_STREAM_SQL)
 
 
-def test_weekly_funds_close_weeks_behind_the_watermark(spark, scratch):
-    out, ckpt = os.path.join(scratch, "weekly"), os.path.join(scratch, "ckpt-w")
-    p = _arrive_in_two_steps(spark, scratch, lambda s: streams.weekly_funds_stream(s, out, ckpt))
-    weeks = spark.read.parquet(out)
-    rows = weeks.collect()
-    assert rows, "closed weeks are emitted"
-    for r in rows:
-        assert r["week_start"].weekday() == 0
-        assert (r["week_end"] - r["week_start"]).days == 7
-    assert weeks.select("week_start").distinct().count() == len(rows)
-    # Closed weeks never hold more campaigns than the table has.
-    assert sum(r["campaigns"] for r in rows) <= p.count()
+def _in_several_files(spark, source, scratch, files):
+    """The projects of ``source`` as a table folder of ``files`` files in table order."""
+    target = os.path.join(scratch, "tables")
+    rows = jobs.projects(spark, source).coalesce(1).toArrow()
+    step = -(-rows.num_rows // files)
+    for i in range(files):
+        part = spark.createDataFrame(rows.slice(i * step, step), PROJECTS)
+        part.coalesce(1).write.mode("append").parquet(os.path.join(target, "projects.parquet"))
+    return target
 
 
-def test_weekly_funds_equal_batch_figures_for_closed_weeks(spark):
-    from pyspark.sql import functions as F
+@pytest.mark.parametrize(
+    "job", [jobs.prepare_projects_stream, jobs.monthly_outcomes_stream, jobs.outcome_totals_stream, jobs.latest_snapshot_stream, jobs.weekly_funds_with_watermark]
+)
+def test_jobs_read_a_table_of_several_files_like_one_file(spark, scratch, job):
+    source = data_dir("sf0.001")
+    one, several = _rows(job(spark, source)), _rows(job(spark, _in_several_files(spark, source, scratch, 6)))
+    assert one and one == several
 
-    from pledgelens.functions.numeric import round_money, success_flag
-    from pledgelens.functions.time import epoch_to_datetime
-    from pledgelens.plans.measures import pledged_usd
 
-    source = data_dir("odd")
-    streamed = {r["week_start"]: r for r in jobs.weekly_funds_with_watermark(spark, source).collect()}
-    assert streamed
+def test_weekly_funds_do_not_depend_on_arrival_and_equal_batch_figures(spark, scratch):
+    out, ckpt = os.path.join(scratch, "weekly"), os.path.join(scratch, "ckpt-w")
+    p = _arrive_in_two_steps(spark, scratch, lambda s: streams.weekly_funds_stream(s, out, ckpt))
+    epoch = lambda c: F.when(F.col(c).between(0, MAX_EPOCH_SECONDS), epoch_to_datetime(c))
+    latest = p.filter(epoch("deadline").isNotNull()).agg(F.max(epoch("created_at"))).first()[0]
     batch = (
-        jobs.projects(spark, source)
-        .withColumn("week_start", F.date_trunc("week", epoch_to_datetime("deadline")))
-        .filter(F.col("week_start").isNotNull())
+        p.withColumn("week_start", F.date_trunc("week", epoch("deadline")))
         .groupBy("week_start")
         .agg(
             F.count(F.lit(1)).alias("campaigns"),
@@ -95,13 +102,10 @@ def test_weekly_funds_equal_batch_figures_for_closed_weeks(spark):
             round_money(F.sum(pledged_usd())).alias("raised_usd"),
         )
     )
-    expected = {r["week_start"]: r for r in batch.collect()}
-    # Everything arrives in one batch, so no row is late: every closed week is complete.
-    for week, r in streamed.items():
-        e = expected[week]
-        assert (r["campaigns"], r["successful"], r["raised_usd"]) == (e["campaigns"], e["successful"], e["raised_usd"])
-    # Only the most recent weeks, within the allowed lateness of the latest deadline, stay open.
-    assert len(expected) - len(streamed) <= 3
+    closed = [r for r in batch.collect() if r.week_start and r.week_start + timedelta(days=21) <= latest]
+    got = read_latest(spark, out).collect()
+    assert all(r.week_start.weekday() == 0 and r.week_end - r.week_start == timedelta(days=7) for r in got)
+    assert sorted((r.week_start, r.campaigns, r.successful, r.raised_usd) for r in got) == sorted(map(tuple, closed))
 
 
 def test_a_continuously_running_query_can_be_stopped_and_resumed(spark, scratch):
