@@ -267,13 +267,12 @@ def success_classifier(spark, source_dir):
 
 def campaign_clusters(spark, source_dir):
     """K-means segments of campaigns by USD goal, duration and backers."""
-    return models.campaign_clusters(projects(spark, source_dir))
+    return models.campaign_clusters(projects(spark, source_dir)).drop("state")
 
 
 def campaign_cluster_profiles(spark, source_dir):
     """Size, average goal, days and backers, and success rate of each k-means segment."""
-    p = projects(spark, source_dir)
-    return models.cluster_profiles(models.campaign_clusters(p), p)
+    return models.cluster_profiles(models.campaign_clusters(projects(spark, source_dir)))
 
 
 # Persisted tables (written under spark.checkpoint.dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pledgelens.functions.numeric import half_up_ratio, pct, units
 from pledgelens.functions.time import MAX_EPOCH_SECONDS, epoch_to_datetime
-from pledgelens.operators.joins import fits_broadcast, sized_broadcast
+from pledgelens.operators.joins import sized_broadcast
 from pledgelens.plans.measures import campaign_days, rows
 from pledgelens.sources.schemas import EPOCH_COLUMNS, PROJECT_COLUMNS
 
@@ -113,24 +113,10 @@ def data_quality_profile(p: DataFrame) -> DataFrame:
         ]
         return df.select(F.inline(F.array(*parts)))
 
-    # The repeated counts subtract the distinct rows and distinct ids.  Every
-    # id seen once is one distinct row; only the rows of repeated ids need
-    # the full-row comparison, which duplicate_campaign_ids already narrows
-    # to them.  Each count is its own partially aggregated branch of one plan.
-    per_id = p.groupBy("id").agg(rows().alias("_n"))
-    id_counts = per_id.agg(
-        rows().alias("_ids"), F.sum(F.when(F.col("_n") == 1, 1).otherwise(0)).alias("_singles")
-    )
-    versions = duplicate_campaign_ids(p).agg(F.sum("versions").alias("_versions"))
-    stacked = (
-        stack(counts, checks)
-        .unionByName(
-            stack(
-                id_counts,
-                [("repeated_ids", -F.col("_ids")), ("repeated_rows", -F.col("_singles"))],
-            )
-        )
-        .unionByName(stack(versions, [("repeated_rows", -F.col("_versions"))]))
+    # The repeated counts subtract the distinct ids and the distinct rows, which one more scan gives.
+    distinct = _versions_per_id(p).agg(rows().alias("_ids"), F.sum("versions").alias("_versions"))
+    stacked = stack(counts, checks).unionByName(
+        stack(distinct, [("repeated_ids", -F.col("_ids")), ("repeated_rows", -F.col("_versions"))])
     )
     return (
         stacked.groupBy("_pos", "check")
@@ -140,23 +126,23 @@ def data_quality_profile(p: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_campaign_ids(p: DataFrame) -> DataFrame:
-    """Ids present in two or more rows, with their copies and distinct versions.
+def _versions_per_id(p: DataFrame) -> DataFrame:
+    """Per id, its rows (``copies``) and how many of them differ (``versions``).
 
-    Rows are collapsed per (id, full row) with a count, then per id, so both
-    shuffles carry partially aggregated rows and even an id holding a large
-    share of all rows spreads its versions over many tasks.  When the repeated
-    ids fit a broadcast (checked by counting them), only their rows enter the
-    full-row shuffle; otherwise every row does.
+    A row is represented by the SHA-256 of its JSON text, which keeps NULL apart from an
+    empty string, so only ids and digests are shuffled.  Counting per (id, digest) first spreads
+    an id with very many rows over tasks.
     """
-    repeated = p.groupBy("id").agg(rows().alias("_n")).filter(F.col("_n") >= 2).select("id")
-    if fits_broadcast(repeated):
-        p = p.join(F.broadcast(repeated), "id", "left_semi")
-    per_version = p.groupBy(*PROJECT_COLUMNS).agg(rows().alias("_copies"))
-    per_id = per_version.groupBy("id").agg(
+    row = F.to_json(F.struct(*PROJECT_COLUMNS), {"ignoreNullFields": "false"})
+    per_version = p.groupBy("id", F.unhex(F.sha2(row, 256)).alias("_digest")).agg(rows().alias("_copies"))
+    return per_version.groupBy("id").agg(
         F.sum("_copies").cast("bigint").alias("copies"), rows().cast("bigint").alias("versions")
     )
-    return per_id.filter(F.col("copies") >= 2)
+
+
+def duplicate_campaign_ids(p: DataFrame) -> DataFrame:
+    """Ids present in two or more rows, with their copies and distinct versions."""
+    return _versions_per_id(p).filter(F.col("copies") >= 2)
 
 
 def orphan_key_report(p: DataFrame, categories: DataFrame, locations: DataFrame) -> DataFrame:

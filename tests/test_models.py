@@ -61,7 +61,7 @@ def test_clusters_place_every_campaign_once(spark):
     for r in rows:
         complete = r["goal_usd"] is not None and r["campaign_days"] is not None and r["backers_count"] is not None
         assert (r["cluster"] is not None) == complete
-    profiles = models.cluster_profiles(cl, p).collect()
+    profiles = jobs.campaign_cluster_profiles(spark, source).collect()
     assert sum(r["campaigns"] for r in profiles) == len(rows)
 
 

@@ -71,11 +71,3 @@ def test_report_matches_sql(spark, name, scale):
     source = data_dir(scale)
     df = getattr(jobs, name)(spark, source)
     assert_same_rows(df, source, CASES[name])
-
-
-def test_duplicates_without_the_broadcast_prefilter(spark, monkeypatch):
-    from pledgelens.plans import quality
-
-    monkeypatch.setattr(quality, "fits_broadcast", lambda df, max_rows=0: False)
-    source = data_dir("odd")
-    assert_same_rows(jobs.duplicate_campaign_ids(spark, source), source, quality_sql.DUPLICATE_CAMPAIGN_IDS_SQL)
