@@ -17,12 +17,13 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgelens.plans import approx, kpis, locations, markets, models, persist, quality, segments, trends
+from pledgelens.plans import approx, campaigns, kpis, locations, markets, models, persist, quality, rates, segments, trends
 from pledgelens.plans import categories as cat
 from pledgelens.plans.prepare import prepare_projects
 from pledgelens.plans.runner import run_all_reports as _run_all_reports
 from pledgelens.session import job_folder
 from pledgelens.sources.schemas import PREPARED
+from pledgelens.sources.snapshot_table import current_snapshots
 from pledgelens.sources.store import files_digest, read_latest
 from pledgelens.streaming import queries as streams
 from pledgelens.sources.tables import load_campaign_tables as _load_campaign_tables
@@ -200,10 +201,23 @@ def funding_velocity(spark, source_dir):
     return cat.funding_velocity(prepared(spark, source_dir), categories(spark, source_dir))
 
 
+def category_success_vs_expected(spark, source_dir):
+    return cat.category_success_vs_expected(prepared(spark, source_dir), categories(spark, source_dir))
+
+
 def category_share_of_funds(spark, source_dir):
     return cat.category_share_of_funds(prepared(spark, source_dir), categories(spark, source_dir))
 
 
+# Each campaign once, by its latest snapshot
+def title_word_success(spark, source_dir):
+    return campaigns.title_word_success(projects(spark, source_dir))
+
+
+def open_campaigns_by_day(spark, source_dir):
+    return campaigns.open_campaigns_by_day(projects(spark, source_dir), categories(spark, source_dir))
+
+
 # Locations, countries and currencies
 def top_locations(spark, source_dir):
     return locations.top_locations(prepared(spark, source_dir), locations_table(spark, source_dir))
@@ -229,6 +243,10 @@ def currency_breakdown(spark, source_dir):
     return markets.currency_breakdown(prepared(spark, source_dir))
 
 
+def fill_missing_usd_rates(spark, source_dir):
+    return rates.fill_missing_usd_rates(projects(spark, source_dir))
+
+
 def country_currency_mismatch(spark, source_dir):
     return markets.country_currency_mismatch(projects(spark, source_dir))
 
@@ -289,6 +307,15 @@ def write_prepared_partitioned(spark, source_dir):
     )
 
 
+def curated_campaigns(spark, source_dir):
+    """Publish clean campaigns beside a quarantine of those that fail a check; return the clean ones."""
+    root = job_folder(spark, "curated_campaigns", source_dir)
+    campaigns.publish_curated(
+        spark, projects(spark, source_dir), categories(spark, source_dir), locations_table(spark, source_dir), root
+    )
+    return campaigns.curated_campaigns(spark, root)
+
+
 def merge_project_snapshots(spark, source_dir):
     """Upsert the snapshots in projects into the campaign table (one row per id)."""
     return persist.upsert_snapshots(
@@ -342,7 +369,13 @@ def outcome_totals_stream(spark, source_dir):
 def latest_snapshot_stream(spark, source_dir):
     out, ckpt = _stream_paths(spark, "latest_snapshot_stream", source_dir)
     streams.latest_snapshot_stream(_projects_stream(spark, source_dir), out, ckpt).awaitTermination()
-    return read_latest(spark, out)
+    return current_snapshots(spark, out)
+
+
+def dashboard_cube_stream(spark, source_dir):
+    out, ckpt = _stream_paths(spark, "dashboard_cube_stream", source_dir)
+    streams.dashboard_cube_stream(_projects_stream(spark, source_dir), out, ckpt).awaitTermination()
+    return streams.dashboard_cube(spark, out, categories(spark, source_dir))
 
 
 def weekly_funds_with_watermark(spark, source_dir):

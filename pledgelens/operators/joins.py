@@ -3,8 +3,8 @@
 Dimensions are broadcast only behind a size check: ``sized_broadcast`` reads at
 most ``max_rows + 1`` rows of the (column-pruned) dimension and hints a
 broadcast only when the whole dimension fits under the bound.  Larger
-dimensions go through an ordinary shuffle join, where adaptive execution can
-still switch strategy or split skewed partitions at run time.
+dimensions go through a shuffle join; where one key can hold much of the facts,
+``join_labels`` salts it.
 """
 
 from __future__ import annotations
@@ -44,6 +44,27 @@ def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataF
     return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
 
+# A key may hold a third of all rows; a salted join deals its rows over this many tasks.
+SALTS = 16
+
+
+def salted_join(facts: DataFrame, labels: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Shuffle join of ``facts`` to ``labels`` (one row per key) that splits every key ``SALTS`` ways.
+
+    The salt is a hash of the row, so a repeated task deals its rows as before.
+    """
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(SALTS).cast("bigint")))
+    copies = labels.withColumn("_salt", F.explode(F.array(*[F.lit(i).cast("bigint") for i in range(SALTS)])))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_labels(facts: DataFrame, labels: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Broadcast join for a dimension of checked size, salted join for a larger one."""
+    if fits_broadcast(labels):
+        return facts.join(F.broadcast(labels), key, how)
+    return salted_join(facts, labels, [key], how)
+
+
 def category_labels(categories: DataFrame) -> DataFrame:
     """``(category_id, category)`` pairs; labels are kept exactly as stored."""
     return categories.select(F.col("id").alias("category_id"), F.col("name").alias("category"))
@@ -66,4 +87,4 @@ def join_location(facts: DataFrame, locations: DataFrame) -> DataFrame:
     the location reports): the location dimension grows with the data and one
     location can hold a large share of all rows.
     """
-    return facts.join(sized_broadcast(location_labels(locations)), "location_id", "inner")
+    return join_labels(facts, location_labels(locations), "location_id")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pledgelens.functions.buckets import GOAL6, BucketLadder, bucketize
+from pledgelens.functions.buckets import DAYS5, GOAL6, BucketLadder, bucketize
 from pledgelens.functions.numeric import (
     MONEY_SCALE,
     funded_pct,
@@ -301,3 +301,27 @@ def funding_velocity(p: DataFrame, categories: DataFrame, ladder: BucketLadder =
         pct(F.col("successful"), F.col("total_projects"), 2).alias("success_rate_pct"),
         money_mean(F.col("_usd"), F.col("_days"), 2).alias("usd_per_day"),
     ).orderBy(F.col("category").asc_nulls_first(), F.col("usd_per_day").desc())
+
+
+def category_success_vs_expected(p: DataFrame, categories: DataFrame) -> DataFrame:
+    """Successes per category label beside those its mix of goals and durations predicts.
+
+    A campaign's chance is the success rate of all campaigns in its goal and duration bucket.
+    Only campaigns of known categories that last 1 to 180 days count.
+    """
+    cell = ("goal_bucket", "duration_bucket")
+    counts = (
+        p.filter(campaign_days().between(1, 180))
+        .groupBy("category_id", bucketize(goal_usd(), GOAL6).alias(cell[0]), bucketize(campaign_days(), DAYS5).alias(cell[1]))
+        .agg(rows().alias("_n"), wins().alias("_wins"))
+    )
+    # From here on there are at most 30 rows per category id.
+    known = join_category(counts, categories)
+    peers = Window.partitionBy(*cell)
+    chance = F.sum("_wins").over(peers) / F.sum("_n").over(peers)
+    g = known.withColumn("_expected", F.col("_n") * chance).groupBy("category").agg(
+        F.sum("_n").alias("total_projects"),
+        F.sum("_wins").alias("successful"),
+        F.sum("_expected").alias("expected_successful"),
+    )
+    return g.withColumn("success_index", F.try_divide(F.lit(100.0) * F.col("successful"), F.col("expected_successful")))

@@ -1,6 +1,6 @@
 """DuckDB statements restating the category reports, leaderboards and peer rankings."""
 
-from pledgelens.functions.buckets import GOAL6
+from pledgelens.functions.buckets import DAYS5, GOAL6
 from pledgelens.plans.sqlparts import PREPARED, USD_UNIT, half_up, ladder, money, money_mean, pct
 
 _JOINED = f"""{PREPARED},
@@ -136,3 +136,14 @@ SELECT category, {ladder("goal_u", "<", [e * USD_UNIT for e in GOAL6.edges], GOA
 FROM j WHERE pledged_u IS NOT NULL AND days >= 1
 GROUP BY 1, 2
 """
+
+CATEGORY_SUCCESS_VS_EXPECTED_SQL = f"""
+WITH {_JOINED},
+b AS (SELECT category, win, {ladder("goal * static_usd_rate", "<", GOAL6.edges, GOAL6.labels)} AS g,
+             {ladder("days", "<=", DAYS5.edges, DAYS5.labels)} AS d
+      FROM j WHERE days BETWEEN 1 AND 180),
+r AS (SELECT category, win, avg(win) OVER (PARTITION BY g, d) AS chance FROM b)
+SELECT category, count(*) AS total_projects, CAST(sum(win) AS BIGINT) AS successful, sum(chance) AS expected_successful,
+       CASE WHEN sum(chance) <> 0 THEN 100.0 * sum(win) / sum(chance) END AS success_index
+FROM r GROUP BY category
+"""

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgelens.operators.snapshots import merge_snapshots
 from pledgelens.plans.prepare import backfill_epoch_dates, prepare_projects, with_created_year
 from pledgelens.sources.schemas import PREPARED
+from pledgelens.sources.snapshot_table import current_snapshots, merge_into
 from pledgelens.sources.store import publish, read_latest
 from pledgelens.sources.tables import conform
 
@@ -42,9 +42,8 @@ def backfill_table(spark: SparkSession, root: str) -> DataFrame:
 def upsert_snapshots(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of snapshots into the campaign table at ``root`` (one row per id).
 
-    Merging the same batch twice, or a batch already contained in the table,
-    publishes a table with the same rows.
+    Only the batch's own winners are written.  Merging the same batch twice, or a batch
+    already contained in the table, gives a table with the same rows.
     """
-    merged = merge_snapshots(read_latest(spark, root), batch)
-    publish(merged, root)
-    return read_latest(spark, root)
+    merge_into(spark, root, batch)
+    return current_snapshots(spark, root)

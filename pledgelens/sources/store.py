@@ -7,6 +7,10 @@ task has committed, so a reader that picks the newest version carrying
 stopped job leaves the previous version in place.  File listing goes through
 Hadoop's FileSystem API, so the same code works on local disks, HDFS and
 object stores.
+
+Publishing removes the versions that the same run published before, but for the newest
+``KEPT_VERSIONS``, so a long-running stream does not fill the disk.  Versions of earlier
+runs stay; they are the operator's to delete.
 """
 
 from __future__ import annotations
@@ -19,6 +23,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS = "_SUCCESS"
+KEPT_VERSIONS = 20
+# The versions that this run has published and not removed, oldest first, by table root.
+_OWN: dict[str, list[str]] = {}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -63,13 +70,36 @@ def latest_path(spark: SparkSession, root: str) -> str | None:
     return os.path.join(root, versions[-1]) if versions else None
 
 
-def publish(df: DataFrame, root: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version of the table at ``root``; return its path."""
-    target = os.path.join(root, new_version())
+def remove_own_versions(spark: SparkSession, root: str, upto: str) -> None:
+    """Remove the versions of the table at ``root`` that this run published, up to the one named."""
+    own = _OWN.get(root, [])
+    while own and own[0] <= upto:
+        fs, p = _fs(spark, os.path.join(root, own.pop(0)))
+        fs.delete(p, True)
+
+
+def publish(
+    df: DataFrame,
+    root: str,
+    partition_by: list[str] | None = None,
+    fmt: str = "parquet",
+    name: str | None = None,
+    keep: int | None = KEPT_VERSIONS,
+) -> str:
+    """Write ``df`` as a new version of the table at ``root``; return its path.
+
+    Of this run's versions, the newest ``keep`` stay (all of them for None).
+    """
+    name = name or new_version()
+    target = os.path.join(root, name)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
+    own = _OWN.setdefault(root, [])
+    own.append(name)
+    if keep is not None and len(own) > keep:
+        remove_own_versions(df.sparkSession, root, own[-keep - 1])
     return target
 
 

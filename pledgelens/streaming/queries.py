@@ -7,6 +7,8 @@
   publishes the complete, small result as a new table version.
 * ``latest_snapshot_stream`` upserts each micro-batch into the campaign table
   keyed by id; the merge is idempotent, so a replayed batch changes nothing.
+* ``dashboard_cube_stream`` does the same and moves the batch's campaigns between
+  the cells of a summary table, without going through the other campaigns again.
 * ``weekly_funds_stream`` keeps running totals per deadline week, a few hundred
   rows.  A week is closed once campaigns are created that much later than its
   end; a row that still arrives for a closed week corrects its figures.
@@ -24,10 +26,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pledgelens.functions.numeric import round_money, success_flag
 from pledgelens.functions.time import MAX_EPOCH_SECONDS, epoch_to_datetime, year_month
-from pledgelens.operators.snapshots import merge_snapshots
-from pledgelens.plans.measures import pledged_usd
+from pledgelens.functions.buckets import GOAL6, bucketize
+from pledgelens.operators.joins import join_null_safe, sized_broadcast
+from pledgelens.operators.snapshots import latest_per_id
+from pledgelens.plans.categories import parent_labels
+from pledgelens.plans.measures import goal_usd, pledged_usd
 from pledgelens.plans.prepare import prepare_projects
 from pledgelens.sources.schemas import PROJECTS
+from pledgelens.sources.snapshot_table import merge_into, stored_snapshots
 from pledgelens.sources.store import publish, read_latest
 
 
@@ -127,13 +133,87 @@ def latest_snapshot_stream(
     """Upsert every micro-batch into the campaign table at ``table_root`` (one row per id)."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        publish(merge_snapshots(read_latest(spark, table_root), batch), table_root)
+        merge_into(batch.sparkSession, table_root, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(upsert)
     return _start(writer, checkpoint, available_now, interval)
 
 
+CUBE_KEYS = ["yr_month", "category_id", "goal_bucket", "state"]
+CUBE_SUMS = ["backers", "goal_usd", "pledged_usd"]
+
+
+def _cube_entries(campaigns: DataFrame, sign: int) -> DataFrame:
+    """What each campaign adds to its cell (``sign`` 1) or takes away from it (-1)."""
+    signed = lambda c: c if sign > 0 else -c
+    present = lambda c: F.when(c.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint")
+    values = dict(zip(CUBE_SUMS, (F.col("backers_count"), goal_usd(), pledged_usd())))
+    return prepare_projects(campaigns).select(
+        year_month("created_date").alias("yr_month"),
+        "category_id",
+        bucketize(goal_usd(), GOAL6).alias("goal_bucket"),
+        "state",
+        F.lit(sign).cast("bigint").alias("campaigns"),
+        *[signed(c).alias(name) for name, c in values.items()],
+        *[present(c).alias(f"{name}_present") for name, c in values.items()],
+    )
+
+
+def _cube_totals(entries: DataFrame, keys: list[str]) -> DataFrame:
+    summed = ["campaigns", *CUBE_SUMS, *[f"{c}_present" for c in CUBE_SUMS]]
+    return entries.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in summed])
+
+
+def dashboard_cube_stream(
+    stream: DataFrame,
+    root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = DEFAULT_INTERVAL,
+) -> StreamingQuery:
+    """Keep counts and sums per month, category, goal bucket and state, each campaign counted once.
+
+    A micro-batch takes its campaigns' former rows out of their cells and puts the current
+    ones in.  The cells are published first, with the batch's number, and the campaigns
+    merged after that: a batch repeated after a stop finds which of the two is still to do.
+    ``root`` and ``checkpoint`` belong together.  ``dashboard_cube`` reads the result.
+    """
+    cells, table = f"{root}/cells", f"{root}/campaigns"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        winners = latest_per_id(batch).persist()
+        try:
+            cube = read_latest(spark, cells)
+            done = cube.agg(F.max("batch_id")).first()[0] if cube is not None else None
+            if done is None or done < batch_id:
+                stored = stored_snapshots(spark, table)
+                entries = _cube_entries(winners, 1)
+                if stored is not None:
+                    ids = sized_broadcast(winners.select("id"))
+                    former = latest_per_id(join_null_safe(stored, ids, ["id"], "left_semi"))
+                    entries = _cube_entries(latest_per_id(former.unionByName(winners)), 1).unionByName(_cube_entries(former, -1))
+                if cube is not None:
+                    entries = cube.drop("batch_id").unionByName(entries)
+                totals = _cube_totals(entries, CUBE_KEYS).filter("campaigns > 0")
+                publish(totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")), cells)
+            merge_into(spark, table, winners)
+        finally:
+            winners.unpersist()
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(update)
+    return _start(writer, checkpoint, available_now, interval)
+
+
+def dashboard_cube(spark: SparkSession, root: str, categories: DataFrame) -> DataFrame:
+    """The summary table with top-level category labels; sums without any value are NULL."""
+    parents = parent_labels(categories).withColumnRenamed("parent", "parent_category")
+    labelled = read_latest(spark, f"{root}/cells").join(sized_broadcast(parents), "category_id", "left")
+    keys = ["yr_month", "parent_category", "goal_bucket", "state"]
+    sums = [F.when(F.col(f"{c}_present") > 0, F.col(c)).alias(c) for c in CUBE_SUMS]
+    return _cube_totals(labelled, keys).select(*keys, "campaigns", *sums)
+
+
 def _weekly_finish(lateness_days: int):
     def finish(batch: DataFrame) -> DataFrame:
         latest = batch.agg(F.max("_created")).first()[0] or 0

@@ -4,6 +4,7 @@ import pytest
 
 from pledgelens import jobs
 from pledgelens.plans import (
+    campaigns_sql,
     categories_sql,
     kpis_sql,
     locations_sql,
@@ -18,6 +19,12 @@ from .conftest import data_dir
 
 CASES = {
     "load_campaign_tables": quality_sql.ROW_COUNTS_SQL,
+    "fill_missing_usd_rates": campaigns_sql.FILL_MISSING_USD_RATES_SQL,
+    "category_success_vs_expected": categories_sql.CATEGORY_SUCCESS_VS_EXPECTED_SQL,
+    "title_word_success": campaigns_sql.TITLE_WORD_SUCCESS_SQL,
+    "open_campaigns_by_day": campaigns_sql.OPEN_CAMPAIGNS_BY_DAY_SQL,
+    "curated_campaigns": campaigns_sql.CURATED_CAMPAIGNS_SQL,
+    "dashboard_cube_stream": campaigns_sql.DASHBOARD_CUBE_SQL,
     "null_audit": quality_sql.NULL_AUDIT_SQL,
     "overfunding_outliers": quality_sql.OVERFUNDING_OUTLIERS_SQL,
     "duration_outliers": quality_sql.DURATION_OUTLIERS_SQL,

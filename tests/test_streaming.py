@@ -10,10 +10,11 @@ from pledgelens import jobs
 from pledgelens.functions.numeric import round_money, success_flag
 from pledgelens.functions.time import MAX_EPOCH_SECONDS, epoch_to_datetime
 from pledgelens.operators.snapshots import merge_snapshots
-from pledgelens.plans import prepare_sql
+from pledgelens.plans import campaigns_sql, prepare_sql
 from pledgelens.plans.measures import pledged_usd
 from pledgelens.plans.prepare import prepare_projects
 from pledgelens.sources.schemas import PROJECTS
+from pledgelens.sources.snapshot_table import current_snapshots
 from pledgelens.sources.store import read_latest
 from pledgelens.streaming import queries as streams
 
@@ -51,7 +52,15 @@ def test_prepare_stream_appends_each_row_once(spark, scratch):
 def test_latest_snapshot_stream_equals_batch_merge(spark, scratch):
     table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
     p = _arrive_in_two_steps(spark, scratch, lambda s: streams.latest_snapshot_stream(s, table, ckpt))
-    assert _rows(read_latest(spark, table)) == _rows(merge_snapshots(None, p))
+    assert _rows(current_snapshots(spark, table)) == _rows(merge_snapshots(None, p))
+
+
+def test_dashboard_cube_moves_campaigns_between_cells_as_snapshots_arrive(spark, scratch):
+    source = data_dir("odd")
+    root, ckpt = os.path.join(scratch, "cube"), os.path.join(scratch, "ckpt-c")
+    _arrive_in_two_steps(spark, scratch, lambda s: streams.dashboard_cube_stream(s, root, ckpt))
+    cube = streams.dashboard_cube(spark, root, jobs.categories(spark, source))
+    assert_same_rows(cube, source, campaigns_sql.DASHBOARD_CUBE_SQL)
 
 
 def test_running_totals_match_sql(spark, scratch):
@@ -76,11 +85,12 @@ def _in_several_files(spark, source, scratch, files):
     for i in range(files):
         part = spark.createDataFrame(rows.slice(i * step, step), PROJECTS)
         part.coalesce(1).write.mode("append").parquet(os.path.join(target, "projects.parquet"))
+    jobs.categories(spark, source).write.parquet(os.path.join(target, "categories.parquet"))
     return target
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.prepare_projects_stream, jobs.monthly_outcomes_stream, jobs.outcome_totals_stream, jobs.latest_snapshot_stream, jobs.weekly_funds_with_watermark]
+    "job", [jobs.prepare_projects_stream, jobs.monthly_outcomes_stream, jobs.outcome_totals_stream, jobs.latest_snapshot_stream, jobs.dashboard_cube_stream, jobs.weekly_funds_with_watermark]
 )
 def test_jobs_read_a_table_of_several_files_like_one_file(spark, scratch, job):
     source = data_dir("sf0.001")
