@@ -45,7 +45,10 @@ REMEMBERED = 700_000
 REMEMBERED_LENGTH = 40
 # A space between two other characters always begins a token.
 CUT = re.compile(r"(?<=\S) (?=\S)")
-UNEVEN = re.compile(r"\s\s|^\s|\s$|[^\S ]")
+# Elsewhere, a line break between two other characters is a token.
+UNEVEN = re.compile(r"\s\s|^\s|\s$|[^\S \n]|\0")
+# ASCII punctuation but for the characters that enclose special tokens.
+MARKS = "!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
 
 
 class Tokens:
@@ -59,38 +62,42 @@ class Tokens:
         self.library.no_padding()
         self.known: dict[str, bytes] = {}
         self.letters = byte_letters()
-        self.marks = {c: array("I", self.library.encode(c, add_special_tokens=False).ids).tobytes() for c in ",."}
 
-    def _stretch(self, part: str) -> bytes:
-        """The ids of one stretch.  A word needs no splitting; a mark after it is a token of its own."""
-        if (mark := part[-1:]) in self.marks and len(part) > 2 and part[-2].isalpha():
-            word = part[:-1]
-            ids = self.known.get(word)
-            if ids is None:
-                ids = self._stretch(word)
-                if len(word) <= REMEMBERED_LENGTH:
-                    self.known[word] = ids
-            return ids + self.marks[mark]
-        if part[:1] == " " and part[1:].isalpha():
-            word = part[1:] if part.isascii() else "".join(map(self.letters.__getitem__, part[1:].encode()))
-            return array("I", [token.id for token in self.library.model.tokenize(self.letters[32] + word)]).tobytes()
+    def _new(self, part: str) -> bytes:
+        """The ids of a stretch not seen before.  Marks after a letter are tokens of their own."""
+        word = part.rstrip(MARKS)
+        if word != part and word[-1:].isalpha():
+            return self._stretch(word) + self._stretch(part[len(word) :])
+        bare = part.removeprefix(" ")
+        if bare.isalpha():
+            letters = part.replace(" ", self.letters[32])
+            if not part.isascii():
+                letters = "".join(map(self.letters.__getitem__, part.encode()))
+            return array("I", [token.id for token in self.library.model.tokenize(letters)]).tobytes()
         return array("I", self.library.encode(part, add_special_tokens=False).ids).tobytes()
 
+    def _stretch(self, part: str) -> bytes:
+        ids = self.known.get(part)
+        if ids is None:
+            ids = self._new(part)
+            if len(part) <= REMEMBERED_LENGTH:
+                self.known[part] = ids
+        return ids
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         known, out = self.known, []
         for text in texts:
             if len(known) > REMEMBERED:
                 known.clear()
-            own = CUT.split(text) if UNEVEN.search(text) else text.split(" ")
-            own = [own[0], *map(" ".__add__, own[1:])]
+            if UNEVEN.search(text):
+                first, *others = CUT.split(text)
+                own = [first, *map(" ".__add__, others)]
+            else:
+                own = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
             ids = list(map(known.get, own))
             if None in ids:
-                for i, found in enumerate(ids):
-                    if found is None:
-                        ids[i] = found = self._stretch(own[i])
-                        if len(own[i]) <= REMEMBERED_LENGTH:
-                            known[own[i]] = found
+                ids = [self._stretch(part) if found is None else found for part, found in zip(own, ids)]
             out.append(b"".join(ids))
         return out
 

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -77,3 +78,12 @@ def test_a_damaged_block_fails_the_read(spark, scratch):
     spark.read.parquet(f"{folder}/frequencies").write.parquet(f"{scratch}/damaged/frequencies")
     with pytest.raises(Exception, match="damaged block"):
         read_token_files(spark, f"{scratch}/damaged").collect()
+
+
+def test_texts_of_marks_and_special_tokens_encode_like_whole_texts(library):
+    # Made-up texts of characters at which the tokenizer may or may not split.
+    parts = ["a", "é", "'s", "'", "!", ".", " ", "\n", "<|endoftext|>", "<|", "|>", "1", "²", "\u0301", "\t", "\0", "中", "-"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(20_000)]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in Tokens(PATH).encode(texts)]
+    assert got == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
