@@ -29,6 +29,8 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 MIN_LOG_RATIO = 12.0
 # Share of each character's followers that the models spread evenly over the alphabet.
 EVEN = 0.2
+# What each kind of random string adds to the chances of random strings, however many there are of it.
+SHARES = {"hexadecimal": 0.2, "found": 0.2, "digest": 0.6}
 # Documents whose words are the samples of ordinary strings, at most.
 SAMPLE_DOCUMENTS = 2000
 
@@ -78,16 +80,17 @@ def _spellings(word: Column) -> Column:
 
 
 def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Samples from the corpus itself: ``value`` and whether it is ``random``.
+    """Samples from the corpus itself: ``value`` and ``kind``, one of ``SHARES`` or ``ordinary``.
 
-    Random strings are the values that the patterns find in any document, and digests, which
-    are as good as random, written with letters and digits.  Ordinary ones are the words of the
-    ``documents`` whose hashed id is smallest, as they stand and as names are made of them, and rules
-    drawn with one character.
+    Random strings are the values that the patterns find in any document, each once however
+    often it occurs, and digests, which are as good as random, written with letters and digits.
+    Ordinary ones are the words of the ``documents`` whose hashed id is smallest, as they stand and
+    as names are made of them, and rules drawn with one character.
     """
     texts = _texts(docs)
     value = lambda s: F.when(s["kind"] == 0, F.regexp_extract(s["text"], ASSIGN, 2)).otherwise(s["text"])
-    secrets = _with_base(texts).where(F.size("base") > 0).select(F.explode(F.transform("base", value)).alias("value"))
+    secrets = _with_base(texts).where(F.size("base") > 0).select(F.explode(F.transform("base", value)).alias("value")).distinct()
+    hexadecimal = F.when(F.col("value").rlike("^[0-9a-f]+$"), "hexadecimal").otherwise("found")
     ids = texts.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id")).limit(documents).collect()
     sample = texts.where(F.col("doc_id").isin([r.doc_id for r in ids]))
     digest = F.base64(F.unhex(F.sha2(F.col("doc_id").cast("string"), 512)))
@@ -95,38 +98,40 @@ def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Data
     plain = sample.select(F.regexp_replace("text", f"{ASSIGN}|{ACCESS}|{HEX}", " ").alias("text"))
     words = plain.select(F.explode(_matches(F.col("text"), "[A-Za-z]+")).alias("word")).select(F.explode(_spellings(F.col("word"))).alias("value"))
     rules = sample.select(F.explode(F.array(*(F.lit(c * 80) for c in "-=_/+"))).alias("value"))
-    random, ordinary = secrets.unionByName(digests), words.unionByName(rules)
-    return random.withColumn("random", F.lit(True)).unionByName(ordinary.withColumn("random", F.lit(False)))
+    random = secrets.withColumn("kind", hexadecimal).unionByName(digests.withColumn("kind", F.lit("digest")))
+    return random.unionByName(words.unionByName(rules).withColumn("kind", F.lit("ordinary")))
 
 
 def log_ratios(samples: DataFrame) -> list[float]:
     """For each pair of characters, how much likelier random strings have the second after the first.
 
     Position ``i * len(ALPHABET) + j`` is for character ``j`` after ``i``.  Part of the probability is
-    spread evenly, so a single pair that the samples lack decides little.  At most two counts a
-    pair come to the driver.
+    spread evenly, so a single pair that the samples lack decides little.  Each kind of random
+    string has a fixed share, so the ratios do not depend on how many secrets a corpus has.  At
+    most four counts a pair come to the driver.
     """
     size = len(ALPHABET)
     # Equal samples are counted once for each time they occur, but taken apart once.
     pairs = (
-        samples.groupBy("value", "random")
+        samples.groupBy("value", "kind")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.length("value") > 1)
-        .select("random", "n", F.explode(F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substr("value", i, F.lit(2)))).alias("pair"))
-        .groupBy("random", "pair")
+        .select("kind", "n", F.explode(F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substr("value", i, F.lit(2)))).alias("pair"))
+        .groupBy("kind", "pair")
         .agg(F.sum("n").alias("n"))
         .collect()
     )
-    counts = {kind: [1.0] * size * size for kind in (True, False)}
+    counts = {kind: [1.0] * size * size for kind in (*SHARES, "ordinary")}
     for row in pairs:
         if row.pair[0] in ALPHABET and row.pair[1] in ALPHABET:
-            counts[row.random][ALPHABET.index(row.pair[0]) * size + ALPHABET.index(row.pair[1])] += row.n
+            counts[row.kind][ALPHABET.index(row.pair[0]) * size + ALPHABET.index(row.pair[1])] += row.n
 
-    def chance(kind: bool, k: int) -> float:
-        followers = counts[kind][k // size * size : (k // size + 1) * size]
-        return (1 - EVEN) * counts[kind][k] / sum(followers) + EVEN / size
+    totals = {kind: [sum(n[k : k + size]) for k in range(0, size * size, size)] for kind, n in counts.items()}
 
-    return [math.log(chance(True, k) / chance(False, k)) for k in range(size * size)]
+    def chance(shares: dict[str, float], k: int) -> float:
+        return (1 - EVEN) * sum(share * counts[kind][k] / totals[kind][k // size] for kind, share in shares.items()) + EVEN / size
+
+    return [math.log(chance(SHARES, k) / chance({"ordinary": 1.0}, k)) for k in range(size * size)]
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
