@@ -3,8 +3,8 @@
 The patterns find assignments to telling names, access keys of a known form, and long
 hexadecimal strings.  Other secrets look like nothing but chance.  Two first-order Markov
 models of characters, one of random strings and one of ordinary identifiers and words, tell
-them apart: a string counts as secret if the logarithm of its likelihood ratio, summed over
-its characters, is large enough.  Both models are trained from labelled samples.
+them apart: a stretch of text counts as secret if the logarithm of its likelihood ratio, summed
+over its characters, is large enough, whatever names stand around it.  Both models are trained from labelled samples.
 
 Everything is expressed in Spark's own functions.
 """
@@ -12,6 +12,7 @@ Everything is expressed in Spark's own functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,25 +135,93 @@ def log_ratios(samples: DataFrame) -> list[float]:
     return [math.log(chance(SHARES, k) / chance({"ordinary": 1.0}, k)) for k in range(size * size)]
 
 
+def _reaches(run: Column, step: Callable, least: float) -> Column:
+    """Whether the steps of any stretch of ``run`` add up to ``least``."""
+    add = lambda total, i: F.when(total >= least, total).otherwise(F.greatest(total, F.lit(0.0)) + step(run, i))
+    return F.aggregate(F.sequence(F.lit(2), F.length(run)), F.lit(0.0), add) >= least
+
+
+def _stretches(run: Column, step: Callable, least: float) -> Column:
+    """The stretches of ``run`` whose steps add up to ``least``, as ``first`` and ``last`` character from 1.
+
+    Each is the best one of its surroundings, with the rest of the words that it begins and ends
+    in.  Two are apart if the text between them takes away ``least`` or more.  Spaces belong to none.
+    """
+    word = "[A-Za-z0-9]"
+    none = F.array().cast("array<struct<first:int,last:int>>")
+    start = F.struct(
+        F.lit(0.0).alias("total"), F.lit(0.0).alias("best"), F.lit(1).alias("first"), F.lit(1).alias("last"), none.alias("found")
+    )
+
+    def found(state: Column) -> Column:
+        one = F.array(F.struct(state["first"].alias("first"), state["last"].alias("last")))
+        return F.when(state["best"] >= least, F.concat(state["found"], one)).otherwise(state["found"])
+
+    def add(state: Column, pair: Column) -> Column:
+        # A stretch that is good enough ends between words, so that no word belongs to two.
+        ended = F.when(state["best"] >= least, (state["total"] <= state["best"] - least) & ~pair["inside"]).otherwise(state["total"] <= 0)
+        total = F.when(ended, 0.0).otherwise(state["total"]) + pair["step"]
+        best = F.when(ended, 0.0).otherwise(state["best"])
+        return F.struct(
+            total.alias("total"),
+            F.greatest(best, total).alias("best"),
+            F.when(ended, pair["i"] - 1).otherwise(state["first"]).alias("first"),
+            F.when(total > best, pair["i"]).otherwise(state["last"]).alias("last"),
+            F.when(ended, found(state)).otherwise(state["found"]).alias("found"),
+        )
+
+    def pair(i: Column) -> Column:
+        two = F.substr(run, i - 1, F.lit(2))
+        value = F.when(two.contains(" "), float("-inf")).otherwise(step(run, i))
+        return F.struct(i.alias("i"), value.alias("step"), two.rlike(f"^{word}").alias("inside"))
+
+    def whole(s: Column) -> Column:
+        before = F.regexp_extract(F.substr(run, F.lit(1), s["first"] - 1), f"{word}*$", 0)
+        # Signs of assignment before a value are not part of it.
+        signs = F.when(F.length(before) > 0, 0).otherwise(F.length(F.regexp_extract(F.substr(run, s["first"]), "^=*", 0)))
+        after = F.regexp_extract(F.substr(run, s["last"] + 1), f"^{word}*", 0)
+        return F.struct((s["first"] - F.length(before) + signs).alias("first"), (s["last"] + F.length(after)).alias("last"))
+
+    pairs = F.transform(F.sequence(F.lit(2), F.length(run)), pair)
+    return F.transform(F.aggregate(pairs, start, add, found), whole)
+
+
 def find_secrets(docs: DataFrame, ratios: list[float], min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
     """``doc_id`` and ``spans`` for each row of ``docs``, in order of their start.
 
     A span has ``start`` and ``end`` (exclusive) in characters, ``kind`` (a position in ``KINDS``) and
-    ``text``.  Matches of one kind do not overlap.  Strings that the models find (kind 3) are at
-    least 20 characters long and never overlap a pattern's match.  NULL and empty texts have no
+    ``text``.  Matches of one kind do not overlap.  Strings that the models find (kind 3) lie in
+    runs of at least 20 characters of ``ALPHABET`` and never overlap a pattern's match.  NULL and empty texts have no
     spans.  Rows that repeat give equal results; an empty table gives an empty table.
     """
     based = _with_base(_texts(docs)).withColumn("m3", _matches(F.col("text"), CANDIDATE))
     table = F.split(F.lit(",".join(f"{r:.5f}" for r in ratios)), ",").cast("array<double>")
     place = lambda s, i: F.instr(F.lit(ALPHABET), F.substr(s, i, F.lit(1)))
 
-    def ratio(s: Column) -> Column:
-        steps = F.sequence(F.lit(2), F.length(s))
-        one = lambda i: F.element_at(table, (place(s, i - 1) - 1) * len(ALPHABET) + place(s, i))
-        return F.aggregate(steps, F.lit(0.0), lambda total, i: total + one(i))
+    step = lambda run, i: F.element_at(table, (place(run, i - 1) - 1) * len(ALPHABET) + place(run, i))
+
+    def clear(s: Column) -> Column:
+        """The run with spaces where the patterns match."""
+        inside = F.filter("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+
+        def blank(run: Column, b: Column) -> Column:
+            start = F.greatest(b["start"], s["start"])
+            size = F.least(b["end"], s["end"]) - start
+            return F.overlay(run, F.repeat(F.lit(" "), size), start - s["start"] + 1, size)
+
+        return F.aggregate(inside, s["text"], blank)
+
+    def secrets(s: Column) -> Column:
+        def span(at: Column) -> Column:
+            start, end = s["start"] + at["first"] - 1, s["start"] + at["last"]
+            found = F.substr(s["text"], at["first"], at["last"] - at["first"] + 1)
+            return F.struct(start.alias("start"), F.lit(3).alias("kind"), end.alias("end"), found.alias("text"))
+
+        # The run becomes a lambda's variable, so that it is cleared once and not for each character.
+        return F.flatten(F.transform(F.array(clear(s)), lambda run: F.transform(_stretches(run, step, min_log_ratio), span)))
 
-    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    random = F.filter(_spans(F.col("text"), F.col("m3"), CANDIDATE, 3), lambda s: apart(s) & (ratio(s["text"]) >= min_log_ratio))
+    likely = F.filter(_spans(F.col("text"), F.col("m3"), CANDIDATE, 3), lambda s: _reaches(s["text"], step, min_log_ratio))
+    random = F.flatten(F.transform(likely, secrets))
     return based.select("doc_id", F.array_sort(F.concat("base", random)).alias("spans"))
 
 
