@@ -24,8 +24,6 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{32,}"
 KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-# Shorter strings are too short to be told from words.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # Random strings are rare: they must be this much likelier, as a natural logarithm.
 MIN_LOG_RATIO = 12.0
 # Share of each character's followers that the models spread evenly over the alphabet.
@@ -190,11 +188,14 @@ def find_secrets(docs: DataFrame, ratios: list[float], min_log_ratio: float = MI
     """``doc_id`` and ``spans`` for each row of ``docs``, in order of their start.
 
     A span has ``start`` and ``end`` (exclusive) in characters, ``kind`` (a position in ``KINDS``) and
-    ``text``.  Matches of one kind do not overlap.  Strings that the models find (kind 3) lie in
-    runs of at least 20 characters of ``ALPHABET`` and never overlap a pattern's match.  NULL and empty texts have no
+    ``text``.  Matches of one kind do not overlap.  Strings that the models find (kind 3) consist
+    of characters of ``ALPHABET``, may have any length, and never overlap a pattern's match.  NULL and empty texts have no
     spans.  Rows that repeat give equal results; an empty table gives an empty table.
     """
-    based = _with_base(_texts(docs)).withColumn("m3", _matches(F.col("text"), CANDIDATE))
+    # Shorter runs cannot reach the threshold, whatever their characters.
+    shortest = 1 + math.ceil(min_log_ratio / max(*ratios, 1e-3))
+    candidate = f"[A-Za-z0-9+/_=-]{{{shortest},}}"
+    based = _with_base(_texts(docs)).withColumn("m3", _matches(F.col("text"), candidate))
     table = F.split(F.lit(",".join(f"{r:.5f}" for r in ratios)), ",").cast("array<double>")
     place = lambda s, i: F.instr(F.lit(ALPHABET), F.substr(s, i, F.lit(1)))
 
@@ -220,8 +221,10 @@ def find_secrets(docs: DataFrame, ratios: list[float], min_log_ratio: float = MI
         # The run becomes a lambda's variable, so that it is cleared once and not for each character.
         return F.flatten(F.transform(F.array(clear(s)), lambda run: F.transform(_stretches(run, step, min_log_ratio), span)))
 
-    likely = F.filter(_spans(F.col("text"), F.col("m3"), CANDIDATE, 3), lambda s: _reaches(s["text"], step, min_log_ratio))
-    random = F.flatten(F.transform(likely, secrets))
+    reaches = lambda run: _reaches(run, step, min_log_ratio)
+    likely = F.filter(_spans(F.col("text"), F.col("m3"), candidate, 3), lambda s: reaches(s["text"]))
+    # Most texts have no such run, and words recur, so the places of runs are worked out only where needed.
+    random = F.when(F.exists(F.array_distinct("m3"), reaches), F.flatten(F.transform(likely, secrets))).otherwise(F.slice("base", 1, 0))
     return based.select("doc_id", F.array_sort(F.concat("base", random)).alias("spans"))
 
 
