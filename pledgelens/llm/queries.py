@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pledgelens.llm import bpe, language_id, mixing, secret_scan, token_files
 from pledgelens.llm.exact_dedup import exact_copies
+from pledgelens.llm.fill_in_middle import fill_in_middle, restored
 from pledgelens.llm.line_dedup import remove_common_lines
 from pledgelens.llm.quality_rules import judge_quality
 from pledgelens.llm.simhash_dedup import near_duplicates
@@ -99,3 +100,13 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(secret_scan.listed(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
         secret_scan.listed(F.col("spans")).alias("spans"),
     )
+
+
+def middle_filling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Texts rearranged for fill-in-the-middle training, and whether they can be put together again."""
+    cut = fill_in_middle(documents(spark, source_dir))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"),
+    )
