@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pledgelens.llm import bpe, language_id, mixing, secret_scan, token_files
 from pledgelens.llm.exact_dedup import exact_copies
 from pledgelens.llm.fill_in_middle import fill_in_middle, restored
+from pledgelens.llm.hard_negatives import mine_hard_negatives
 from pledgelens.llm.line_dedup import remove_common_lines
 from pledgelens.llm.quality_rules import judge_quality
 from pledgelens.llm.simhash_dedup import near_duplicates
@@ -110,3 +111,8 @@ def middle_filling(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored(), 256).alias("restored_sha256"),
     )
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
