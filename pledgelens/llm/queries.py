@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgelens.llm import bpe, language_id, mixing, secret_scan, token_files
+from pledgelens.llm.class_model import score_texts
 from pledgelens.llm.exact_dedup import exact_copies
 from pledgelens.llm.fill_in_middle import fill_in_middle, restored
 from pledgelens.llm.hard_negatives import mine_hard_negatives
@@ -116,3 +117,10 @@ def middle_filling(spark: SparkSession, source_dir: str) -> DataFrame:
 def mined_negatives(vectors: DataFrame) -> DataFrame:
     """Hard negatives of every hundredth vector."""
     return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How probable each text is by word counts and by word classes, with a tenth held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = score_texts(documents(spark, source_dir), ~held_out)
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
