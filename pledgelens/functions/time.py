@@ -34,6 +34,12 @@ def epoch_to_datetime(epoch: Column | str, tz: str = "UTC") -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
+def valid_epoch(epoch: Column | str) -> Column:
+    """Epoch seconds that convert to a datetime; NULL for all others."""
+    e = _col(epoch)
+    return F.when(e.between(0, MAX_EPOCH_SECONDS), e)
+
+
 def days_between(end: Column | str, start: Column | str) -> Column:
     """Calendar days between the date parts of two datetimes (time of day ignored)."""
     return F.datediff(_col(end), _col(start)).cast("bigint")

@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgelens.plans import approx, campaigns, kpis, locations, markets, models, persist, quality, rates, segments, trends
+from pledgelens.plans import approx, campaigns, kpis, locations, markets, models, persist, quality, rates, relaunches, segments, trends
 from pledgelens.plans import categories as cat
 from pledgelens.plans.prepare import prepare_projects
 from pledgelens.plans.runner import run_all_reports as _run_all_reports
@@ -272,6 +272,11 @@ def sample_projects(spark, source_dir):
     return approx.sample_projects(projects(spark, source_dir))
 
 
+# Each campaign once
+def relaunched_campaigns(spark, source_dir):
+    return relaunches.relaunched_campaigns(projects(spark, source_dir))
+
+
 # Learned models (written under spark.checkpoint.dir)
 def success_classifier(spark, source_dir):
     """Fit the success classifier, save it with its holdout AUC, score every campaign id."""

@@ -69,3 +69,19 @@ SELECT {", ".join("coalesce(static_usd_rate, earlier, later) AS static_usd_rate"
        CASE WHEN static_usd_rate IS NOT NULL THEN 'given' WHEN earlier IS NOT NULL THEN 'earlier' WHEN later IS NOT NULL THEN 'later' END AS rate_source
 FROM b
 """
+
+RELAUNCHED_CAMPAIGNS_SQL = rf"""
+WITH {_CURRENT},
+t AS (SELECT id, country, state, CASE WHEN launched_at BETWEEN 0 AND {MAX_EPOCH} THEN launched_at END AS launched,
+             CASE WHEN deadline BETWEEN 0 AND {MAX_EPOCH} THEN deadline END AS ended,
+             list_distinct(regexp_extract_all(lower(nfc_normalize(name)), '[\p{{L}}\p{{M}}\p{{Nd}}]+')) AS words FROM cur),
+w AS (SELECT *, len(words) AS n, unnest(words) AS word FROM t),
+s AS (SELECT f.id, o.id AS relaunch_id, count(*) AS shared, any_value(f.n + o.n) AS total, any_value(o.launched) AS launched,
+             any_value(f.ended) AS ended, first(o.state) AS relaunch_state
+      FROM w f JOIN w o ON f.word = o.word AND f.country = o.country AND f.id <> o.id AND o.launched > f.ended
+      WHERE f.state = 'failed' GROUP BY f.id, o.id),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY launched, relaunch_id) AS k FROM s WHERE 5 * shared >= 3 * (total - shared))
+SELECT id, relaunch_id, shared / (total - shared) AS similarity,
+       date_diff('day', CAST({ts("ended")} AS DATE), CAST({ts("launched")} AS DATE)) AS days_between, relaunch_state
+FROM r WHERE k = 1
+"""

@@ -11,7 +11,7 @@ import duckdb
 
 def duckdb_rows(source_dir: str, sql: str):
     con = duckdb.connect()
-    for t in ("projects", "categories", "locations"):
+    for t in ("projects", "categories", "locations", "scrapes"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     res = con.execute(sql)
     cols = [d[0] for d in res.description]

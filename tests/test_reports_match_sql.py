@@ -25,6 +25,7 @@ CASES = {
     "open_campaigns_by_day": campaigns_sql.OPEN_CAMPAIGNS_BY_DAY_SQL,
     "curated_campaigns": campaigns_sql.CURATED_CAMPAIGNS_SQL,
     "dashboard_cube_stream": campaigns_sql.DASHBOARD_CUBE_SQL,
+    "relaunched_campaigns": campaigns_sql.RELAUNCHED_CAMPAIGNS_SQL,
     "null_audit": quality_sql.NULL_AUDIT_SQL,
     "overfunding_outliers": quality_sql.OVERFUNDING_OUTLIERS_SQL,
     "duration_outliers": quality_sql.DURATION_OUTLIERS_SQL,
