@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgelens.plans import approx, campaigns, kpis, locations, markets, models, persist, quality, rates, relaunches, segments, trends
+from pledgelens.plans import approx, campaigns, histories, kpis, locations, markets, models, persist, quality, rates, relaunches, segments, studies, trends
 from pledgelens.plans import categories as cat
 from pledgelens.plans.prepare import prepare_projects
 from pledgelens.plans.runner import run_all_reports as _run_all_reports
@@ -46,6 +46,10 @@ def locations_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, table_path(source_dir, "locations"), "locations")
 
 
+def scrapes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, table_path(source_dir, "scrapes"), "scrapes")
+
+
 def load_campaign_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return _load_campaign_tables(spark, source_dir)
 
@@ -277,6 +281,26 @@ def relaunched_campaigns(spark, source_dir):
     return relaunches.relaunched_campaigns(projects(spark, source_dir))
 
 
+def title_word_pairs(spark, source_dir):
+    return campaigns.title_word_pairs(projects(spark, source_dir))
+
+
+def time_to_success(spark, source_dir):
+    return studies.time_to_success(projects(spark, source_dir), scrapes(spark, source_dir))
+
+
+def success_rate_shifts(spark, source_dir):
+    return studies.success_rate_shifts(projects(spark, source_dir), categories(spark, source_dir))
+
+
+def weekend_launch_effect(spark, source_dir):
+    return studies.weekend_launch_effect(projects(spark, source_dir))
+
+
+def direct_competitors(spark, source_dir):
+    return studies.direct_competitors(projects(spark, source_dir))
+
+
 # Learned models (written under spark.checkpoint.dir)
 def success_classifier(spark, source_dir):
     """Fit the success classifier, save it with its holdout AUC, score every campaign id."""
@@ -321,6 +345,13 @@ def curated_campaigns(spark, source_dir):
     return campaigns.curated_campaigns(spark, root)
 
 
+def campaign_history(spark, source_dir):
+    """Merge the scrapes into the stored history of states, and return it."""
+    root = job_folder(spark, "campaign_history", source_dir)
+    histories.merge_scrapes(spark, root, scrapes(spark, source_dir))
+    return histories.campaign_history(spark, root)
+
+
 def merge_project_snapshots(spark, source_dir):
     """Upsert the snapshots in projects into the campaign table (one row per id)."""
     return persist.upsert_snapshots(

@@ -44,12 +44,12 @@ GROUP BY 1, 2, 3, 4
 """
 
 # RE2 has no class for white space beyond ASCII: the separators (Z), the ASCII controls and U+0085.
-_WS = r"[\pZ\t-\r\x{85}]"
+WHITE_SPACE = r"[\pZ\t-\r\x{85}]"
 
 CURATED_CAMPAIGNS_SQL = f"""
 WITH {_CURRENT},
-c AS (SELECT id, nullif(regexp_replace(regexp_replace(name, '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+', ' ', 'g'), '') AS name,
-             nullif(lower(regexp_replace(state, '^{_WS}+|{_WS}+$', '', 'g')), '') AS state, country, category, parent_category,
+c AS (SELECT id, nullif(regexp_replace(regexp_replace(name, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g'), '{WHITE_SPACE}+', ' ', 'g'), '') AS name,
+             nullif(lower(regexp_replace(state, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g')), '') AS state, country, category, parent_category,
              (SELECT displayable_name FROM locations l WHERE l.id = location_id) AS location,
              goal * static_usd_rate AS goal_usd, pledged * static_usd_rate AS pledged_usd, backers_count,
              {_date("created_at")} AS created_on, {_date("deadline")} AS deadline_on,
@@ -85,3 +85,16 @@ SELECT id, relaunch_id, shared / (total - shared) AS similarity,
        date_diff('day', CAST({ts("ended")} AS DATE), CAST({ts("launched")} AS DATE)) AS days_between, relaunch_state
 FROM r WHERE k = 1
 """
+
+TITLE_WORD_PAIRS_SQL = rf"""
+WITH {_CURRENT},
+w AS (SELECT DISTINCT id, coalesce(state = 'successful', false) AS won, unnest(regexp_extract_all(lower(nfc_normalize(name)), '[\p{{L}}\p{{M}}\p{{Nd}}]+')) AS word FROM cur),
+g AS (SELECT word, count(*) AS n, count(*) FILTER (won) AS s FROM w GROUP BY word HAVING count(*) >= 50),
+f AS (SELECT w.* FROM w JOIN g USING (word)),
+p AS (SELECT a.word AS word_a, b.word AS word_b, count(*) AS n, count(*) FILTER (a.won) AS s FROM f a JOIN f b ON a.id = b.id AND a.word < b.word GROUP BY 1, 2 HAVING count(*) >= 50),
+q AS (SELECT p.*, a.n - p.n AS na, a.s - p.s AS sa, b.n - p.n AS nb, b.s - p.s AS sb FROM p JOIN g a ON a.word = word_a JOIN g b ON b.word = word_b),
+t AS (SELECT *, (s + sa + sb) / (n + na + nb) AS t FROM q)
+SELECT word_a, word_b, n AS campaigns, 100 * s / n AS success_rate_pct, 100 * sa / nullif(na, 0) AS only_a_rate_pct, 100 * sb / nullif(nb, 0) AS only_b_rate_pct,
+       (s / n - (sa + sb) / nullif(na + nb, 0)) / nullif(sqrt(t * (1 - t) * (1 / n + 1 / nullif(na + nb, 0))), 0) AS z_score
+FROM t
+"""

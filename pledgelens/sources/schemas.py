@@ -1,4 +1,4 @@
-"""Declared schemas of the three campaign tables and of the prepared fact table."""
+"""Declared schemas of the campaign tables, of the log of scrapes, and of the prepared fact table."""
 
 from __future__ import annotations
 
@@ -51,7 +51,17 @@ LOCATIONS = StructType(
     ]
 )
 
-TABLES = {"projects": PROJECTS, "categories": CATEGORIES, "locations": LOCATIONS}
+SCRAPES = StructType(
+    [
+        StructField("id", LongType(), False),
+        StructField("scraped_at", LongType(), False),
+        StructField("state", StringType()),
+        StructField("pledged", DecimalType(20, 2)),
+        StructField("backers_count", LongType()),
+    ]
+)
+
+TABLES = {"projects": PROJECTS, "categories": CATEGORIES, "locations": LOCATIONS, "scrapes": SCRAPES}
 
 # Epoch column -> derived datetime column, in the order preparation appends them.
 EPOCH_COLUMNS = {

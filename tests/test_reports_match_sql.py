@@ -11,6 +11,7 @@ from pledgelens.plans import (
     markets_sql,
     quality_sql,
     segments_sql,
+    studies_sql,
     trends_sql,
 )
 
@@ -26,6 +27,11 @@ CASES = {
     "curated_campaigns": campaigns_sql.CURATED_CAMPAIGNS_SQL,
     "dashboard_cube_stream": campaigns_sql.DASHBOARD_CUBE_SQL,
     "relaunched_campaigns": campaigns_sql.RELAUNCHED_CAMPAIGNS_SQL,
+    "title_word_pairs": campaigns_sql.TITLE_WORD_PAIRS_SQL,
+    "campaign_history": studies_sql.CAMPAIGN_HISTORY_SQL,
+    "time_to_success": studies_sql.TIME_TO_SUCCESS_SQL,
+    "weekend_launch_effect": studies_sql.WEEKEND_LAUNCH_EFFECT_SQL,
+    "direct_competitors": studies_sql.DIRECT_COMPETITORS_SQL,
     "null_audit": quality_sql.NULL_AUDIT_SQL,
     "overfunding_outliers": quality_sql.OVERFUNDING_OUTLIERS_SQL,
     "duration_outliers": quality_sql.DURATION_OUTLIERS_SQL,
