@@ -68,6 +68,8 @@ class Encoder:
         letters = byte_letters()
         self.inner = [self.vocabulary[c] for c in letters]
         self.final = [self.vocabulary[c + self.mark] for c in letters]
+        self.letter_bytes = {c: b for b, c in enumerate(letters)}
+        self.path, self.library = path, None
         self.runs: dict[str, bytes] = {}
         self.known: dict[str, list[int]] = {}
 
@@ -99,6 +101,20 @@ class Encoder:
                 heappush(queue, (found[0], k, found[1]))
         return [s for s in symbols if s >= 0]
 
+    def _split(self, piece: str) -> list[str] | list[bytes]:
+        """The parts of a piece, in lower case and composed."""
+        if piece.isascii():
+            return self.parts(piece.lower())
+        if "Cn" not in map(unicodedata.category, piece):
+            return self.parts("".join(c.lower() for c in unicodedata.normalize("NFC", piece)))
+        # Python's Unicode tables lack a character that the tokenizers library may know.
+        if self.library is None:
+            from tokenizers import Tokenizer
+
+            self.library = Tokenizer.from_file(self.path)
+        found = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(piece))
+        return [bytes(map(self.letter_bytes.__getitem__, part)) for part, _ in found]
+
     def _run(self, run: str) -> bytes:
         """The ids of a run of characters without white space."""
         ids: list[int] = []
@@ -106,12 +122,10 @@ class Encoder:
             if piece in self.special:
                 ids.append(self.special[piece])
                 continue
-            if not piece.isascii():
-                piece = "".join(c.lower() for c in unicodedata.normalize("NFC", piece))
-            for part in self.parts(piece.lower() if piece.isascii() else piece):
+            for part in self._split(piece):
                 own = self.known.get(part)
                 if own is None:
-                    own = self.merge(part.encode())
+                    own = self.merge(part if isinstance(part, bytes) else part.encode())
                     if len(part) <= REMEMBERED_LENGTH:
                         if len(self.known) >= REMEMBERED:
                             self.known.clear()
@@ -163,9 +177,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str | None = None) -> DataFra
     ``vocabulary`` is the path of a tokenizer's JSON file that every executor can read; without
     it, ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names is used.  ``decoded`` is
     the text that the ids stand for, as the vocabulary writes it: lower case, with end marks.
-    Characters are letters or digits as the installed Unicode tables say, which may differ from
-    the tokenizer's own for characters that Unicode added lately.
-    NULL and empty texts have no ids and decode to an empty text.  Rows that repeat give equal
+    Texts are encoded whole, however long.  NULL and empty texts have no ids and decode to an empty text.  Rows that repeat give equal
     results; an empty table gives an empty table.
     """
     return texts_of(docs).mapInArrow(_round_trip(_path(vocabulary)), "doc_id long, token_ids binary, decoded string")

@@ -42,11 +42,18 @@ def test_odd_texts_match_the_library(encoder, library, text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(text=st.text(st.characters(exclude_categories=["Cn", "Cs"])))
+@given(text=st.text(st.characters(exclude_categories=["Cs"])))
 def test_any_text_matches_the_library(encoder, library, text):
     check(encoder, library, text)
 
 
+def test_every_character_matches_the_library(encoder, library):
+    every = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000 and (i < 0x32000 or i % 101 == 0 or 0xE0000 <= i < 0xE0200)]
+    texts = [" ".join(f"a{c}b{c}" for c in every[i : i + 50]) for i in range(0, len(every), 50)]
+    wrong = [t for t, e in zip(texts, library.encode_batch(texts, add_special_tokens=False)) if np.frombuffer(encoder.encode(t), "<u4").tolist() != e.ids]
+    assert not wrong
+
+
 def test_table_matches_the_library(spark, library):
     df = spark.read.parquet(f"{data_dir('odd')}/documents.parquet").select("doc_id", "text", "lang")
     rng = random.Random(2)
