@@ -22,13 +22,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgelens.llm.batches import slices, texts_of
+from pledgelens.operators.joins import sized_broadcast
 
 UNDETERMINED = "und"
 # Labelled documents per language that the model is fitted on, at most.
 TRAINING_DOCUMENTS = 500
 FITTING_ROUNDS = 6
-# Longer words are scored in stretches of this many characters.
+# The sums of longer words are carried on from one stretch of this many characters to the next.
 STRETCH = 40
+# Characters of a long word after which its sums are scaled, so that they never vanish.
+SCALED_EVERY = 8
 WORDS_HELD = 300_000
 LETTERS = re.compile(r"[^\W\d_]+")
 START = "▁"
@@ -45,8 +48,12 @@ def vocabulary(folder: str | None = None) -> list[str]:
 
 
 def words_of(text: bytes | None) -> list[str]:
-    """The runs of letters in lower case."""
-    return LETTERS.findall(text.decode().lower()) if text else []
+    """The runs of letters in lower case; marks, digits and other numerals end a word."""
+    found = LETTERS.findall(text.decode().lower()) if text else []
+    if text is None or text.isascii() or all(map(str.isalpha, found)):
+        return found
+    # The pattern lets fractions, superscripts and circled digits pass.
+    return [w for part in found for w in "".join(c if c.isalpha() else " " for c in part).split()]
 
 
 def _hash(codes: np.ndarray, before: np.ndarray | int) -> np.ndarray:
@@ -62,9 +69,9 @@ class PieceModel:
     longest: int
     chances: np.ndarray
 
-    def _pieces(self, words: list[str]) -> np.ndarray:
-        """For equally long words, the piece of each (word, start, length - 1), -1 for none."""
-        codes = np.array([list(map(ord, START + w)) for w in words], np.uint64)
+    def _pieces(self, parts: list[str]) -> np.ndarray:
+        """For equally long strings, the piece of each (string, start, length - 1), -1 for none."""
+        codes = np.array([list(map(ord, p)) for p in parts], np.uint64)
         n, size = codes.shape
         out = np.full((n, size, min(self.longest, size)), -1, np.int32)
         key = np.zeros((n, size), np.uint64)
@@ -90,10 +97,35 @@ class PieceModel:
     def word_scores(self, words: list[str]) -> np.ndarray:
         """A row for each word: its log probability in each language."""
         out = np.zeros((len(words), len(self.languages)))
-        for at, own in _by_length(words):
-            out[at] += np.log(self._forward(self._pieces(own))[-1])
+        short = [i for i, w in enumerate(words) if len(w) < STRETCH]
+        for at, own in _by_length([words[i] for i in short]):
+            out[np.array(short)[at]] = np.log(self._forward(self._pieces(own))[-1])
+        for i, word in enumerate(words):
+            if len(word) >= STRETCH:
+                out[i] = self._long_score(START + word)
         return out
 
+    def _long_score(self, marked: str) -> np.ndarray:
+        """The log probability of a word of any length, stretch by stretch."""
+        table = np.vstack((self.chances, np.zeros((1, len(self.languages)))))
+        longest, scale = self.longest, np.zeros(len(self.languages))
+        # Sums up to the next places; a piece may end in the following stretch.
+        ahead = np.zeros((longest, len(self.languages)))
+        ahead[0] = 1
+        for begin in range(0, len(marked), STRETCH):
+            steps = min(STRETCH, len(marked) - begin)
+            part = marked[begin : begin + STRETCH + longest - 1]
+            chances = table[self._pieces([part])[0, :steps]]
+            total = np.vstack((ahead, np.zeros((steps, len(self.languages)))))
+            for i in range(steps):
+                total[i + 1 : i + 1 + chances.shape[1]] += (total[i] * chances[i])[: len(total) - i - 1]
+                if i % SCALED_EVERY == 0:
+                    most = total[i : i + 1 + longest].max(axis=0)
+                    total[i : i + 1 + longest] /= most
+                    scale += np.log(most)
+            ahead = total[steps:]
+        return scale + np.log(ahead[0])
+
     def refit(self, words: list[str], rows: np.ndarray) -> None:
         """One round of expectation maximisation; ``rows``: each word's count in each language."""
         counts = np.zeros((len(self.hashes) + 2, len(self.languages)))
@@ -117,11 +149,12 @@ class PieceModel:
 
 
 def _by_length(words: list[str], most: int = 4096) -> Iterator[tuple[np.ndarray, list[str]]]:
-    """Stretches of the words in blocks of equal length, with the positions of their words."""
+    """The marked words in blocks of equal length, with their positions; longer ones in stretches."""
     lengths: dict[int, list[tuple[int, str]]] = {}
     for i, word in enumerate(words):
-        for a in range(0, len(word), STRETCH):
-            lengths.setdefault(min(STRETCH, len(word) - a), []).append((i, word[a : a + STRETCH]))
+        marked = START + word
+        for a in range(0, len(marked), STRETCH):
+            lengths.setdefault(min(STRETCH, len(marked) - a), []).append((i, marked[a : a + STRETCH]))
     for same in lengths.values():
         # A long word may have several stretches of one length; each block takes one at most.
         while same:
@@ -140,9 +173,13 @@ def fit(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS, vocabulary_
     is smallest.  Their word counts come to the driver.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    # Only ids meet in the window; at most ``per_language`` of each language come to the driver.
-    chosen = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    hashed = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    order = Window.partitionBy("lang").orderBy(hashed, "doc_id")
+    # Twice the ids wanted are expected below the threshold, however many a language has, so few
+    # meet in the window; at most ``per_language`` of each language come to the driver.
+    sizes = sized_broadcast(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_size")))
+    near = labelled.select("doc_id", "lang").join(sizes, "lang").where(hashed / float(1 << 40) * F.col("_size") <= 2 * per_language)
+    chosen = near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
     ids = [r.doc_id for r in chosen.select("doc_id").collect()]
     sample = labelled.where(F.col("doc_id").isin(ids)).select(F.col("text").cast("binary").alias("text"), "lang")
 
@@ -208,7 +245,7 @@ def _predict(model: PieceModel) -> Callable:
 def identify_languages(docs: DataFrame, model: PieceModel | None) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (the language's share of probability, 0 to 1).
 
-    A NULL text or one without letters gives ``und`` with score 0, and so does every text if
+    Texts and words are scored whole, however long.  A NULL text or one without letters gives ``und`` with score 0, and so does every text if
     there is no model.  Of equally probable languages the first by name is taken.  Rows that
     repeat are scored alike; an empty table gives an empty table.
     """

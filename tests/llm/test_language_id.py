@@ -1,9 +1,11 @@
 import math
+import random
+from decimal import Decimal
 
 import numpy as np
 import pytest
 
-from pledgelens.llm.language_id import PieceModel, fit, identify_languages
+from pledgelens.llm.language_id import START, PieceModel, fit, identify_languages
 from tests.conftest import data_dir
 
 
@@ -26,7 +28,7 @@ def test_held_out_accuracy(documents, model):
 
 def test_forward_sums_all_segmentations(model):
     word = "under"
-    ids = model._pieces([word])[0]
+    ids = model._pieces([START + word])[0]
     chances = np.vstack((model.chances, np.zeros((1, len(model.languages)))))
 
     def cuts(start):
@@ -37,6 +39,24 @@ def test_forward_sums_all_segmentations(model):
     assert np.allclose(model.word_scores([word])[0], np.log(cuts(0)))
 
 
+def test_long_words_are_scored_whole(model):
+    rng = random.Random(1)
+    for size in (39, 40, 41, 79, 200):
+        word = "".join(rng.choices("etaoinshrdlué的", k=size))
+        ids = model._pieces([START + word])[0]
+        chances = np.vstack((model.chances, np.zeros((1, len(model.languages)))))
+        for lang in range(len(model.languages)):
+            total = [Decimal(1)] + [Decimal(0)] * (size + 1)
+            for end in range(1, size + 2):
+                total[end] = sum(total[end - k - 1] * Decimal(chances[ids[end - k - 1, k], lang]) for k in range(min(ids.shape[1], end)))
+            assert math.isclose(model.word_scores([word])[0][lang], float(total[-1].ln()), rel_tol=1e-9)
+
+
+def test_texts_without_letters_are_undetermined(spark, model):
+    df = spark.createDataFrame([(1, "½"), (2, "12 ² ①"), (3, "Ⅷ 一½")], "doc_id long, text string")
+    assert [r.lang_pred != "und" for r in identify_languages(df, model).orderBy("doc_id").collect()] == [False, False, True]
+
+
 def test_odd_texts(spark, model):
     docs = [(1, None), (2, ""), (3, "12 345 !?"), (4, "的" * 200), (5, "the " * 100_000), (5, "the"), (None, "and of the")]
     df = spark.createDataFrame([(*d, 0.5) for d in docs], "doc_id long, text string, score double")
