@@ -111,11 +111,13 @@ def log_ratios(samples: DataFrame) -> list[float]:
     """
     size = len(ALPHABET)
     # Equal samples are counted once for each time they occur, but taken apart once.
+    letters, more = F.split("value", ""), F.length("value") - 1
+    both = F.zip_with(F.slice(letters, F.lit(1), more), F.slice(letters, F.lit(2), more), lambda a, b: F.concat(a, b))
     pairs = (
         samples.groupBy("value", "kind")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.length("value") > 1)
-        .select("kind", "n", F.explode(F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substr("value", i, F.lit(2)))).alias("pair"))
+        .select("kind", "n", F.explode(both).alias("pair"))
         .groupBy("kind", "pair")
         .agg(F.sum("n").alias("n"))
         .collect()
@@ -133,10 +135,21 @@ def log_ratios(samples: DataFrame) -> list[float]:
     return [math.log(chance(SHARES, k) / chance({"ordinary": 1.0}, k)) for k in range(size * size)]
 
 
+def _place(letter: Column) -> Column:
+    """The position in ``ALPHABET`` from 1, 0 for any other character."""
+    return F.instr(F.lit(ALPHABET), letter)
+
+
 def _reaches(run: Column, step: Callable, least: float) -> Column:
     """Whether the steps of any stretch of ``run`` add up to ``least``."""
-    add = lambda total, i: F.when(total >= least, total).otherwise(F.greatest(total, F.lit(0.0)) + step(run, i))
-    return F.aggregate(F.sequence(F.lit(2), F.length(run)), F.lit(0.0), add) >= least
+
+    def add(state: Column, letter: Column) -> Column:
+        place, total = _place(letter), state["total"]
+        more = F.when(state["before"] > 0, F.greatest(total, F.lit(0.0)) + step(state["before"], place)).otherwise(total)
+        return F.struct(F.when(total >= least, total).otherwise(more).alias("total"), place.alias("before"))
+
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("before"))
+    return F.aggregate(F.split(run, ""), start, add, lambda state: state["total"] >= least)
 
 
 def _stretches(run: Column, step: Callable, least: float) -> Column:
@@ -168,20 +181,23 @@ def _stretches(run: Column, step: Callable, least: float) -> Column:
             F.when(ended, found(state)).otherwise(state["found"]).alias("found"),
         )
 
-    def pair(i: Column) -> Column:
-        two = F.substr(run, i - 1, F.lit(2))
-        value = F.when(two.contains(" "), float("-inf")).otherwise(step(run, i))
-        return F.struct(i.alias("i"), value.alias("step"), two.rlike(f"^{word}").alias("inside"))
+    def pair(before: Column, place: Column, i: Column) -> Column:
+        value = F.when((before == 0) | (place == 0), float("-inf")).otherwise(step(before, place))
+        # Letters and digits stand first in the alphabet.
+        return F.struct((i + 2).alias("i"), value.alias("step"), before.between(1, 62).alias("inside"))
 
     def whole(s: Column) -> Column:
-        before = F.regexp_extract(F.substr(run, F.lit(1), s["first"] - 1), f"{word}*$", 0)
+        # Backwards, so that the pattern is tried at one place only.
+        before = F.regexp_extract(F.reverse(F.substr(run, F.lit(1), s["first"] - 1)), f"^{word}*", 0)
         # Signs of assignment before a value are not part of it.
         signs = F.when(F.length(before) > 0, 0).otherwise(F.length(F.regexp_extract(F.substr(run, s["first"]), "^=*", 0)))
         after = F.regexp_extract(F.substr(run, s["last"] + 1), f"^{word}*", 0)
         return F.struct((s["first"] - F.length(before) + signs).alias("first"), (s["last"] + F.length(after)).alias("last"))
 
-    pairs = F.transform(F.sequence(F.lit(2), F.length(run)), pair)
-    return F.transform(F.aggregate(pairs, start, add, found), whole)
+    # As a lambda's variable, the places are worked out once and not for each character.
+    places = F.array(F.transform(F.split(run, ""), _place))
+    pairs = F.transform(places, lambda p: F.transform(F.slice(p, F.lit(2), F.size(p)), lambda place, i: pair(F.get(p, i), place, i)))
+    return F.transform(F.aggregate(F.flatten(pairs), start, add, found), whole)
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
@@ -189,7 +205,8 @@ def find_secrets(docs: DataFrame, ratios: list[float], min_log_ratio: float = MI
 
     A span has ``start`` and ``end`` (exclusive) in characters, ``kind`` (a position in ``KINDS``) and
     ``text``.  Matches of one kind do not overlap.  Strings that the models find (kind 3) consist
-    of characters of ``ALPHABET``, may have any length, and never overlap a pattern's match.  NULL and empty texts have no
+    of characters of ``ALPHABET``, may have any length, and never overlap a pattern's match.  The work grows
+    with the length of a text, also of one without white space.  NULL and empty texts have no
     spans.  Rows that repeat give equal results; an empty table gives an empty table.
     """
     # Shorter runs cannot reach the threshold, whatever their characters.
@@ -197,9 +214,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], min_log_ratio: float = MI
     candidate = f"[A-Za-z0-9+/_=-]{{{shortest},}}"
     based = _with_base(_texts(docs)).withColumn("m3", _matches(F.col("text"), candidate))
     table = F.split(F.lit(",".join(f"{r:.5f}" for r in ratios)), ",").cast("array<double>")
-    place = lambda s, i: F.instr(F.lit(ALPHABET), F.substr(s, i, F.lit(1)))
-
-    step = lambda run, i: F.element_at(table, (place(run, i - 1) - 1) * len(ALPHABET) + place(run, i))
+    step = lambda before, place: F.element_at(table, (before - 1) * len(ALPHABET) + place)
 
     def clear(s: Column) -> Column:
         """The run with spaces where the patterns match."""
