@@ -81,7 +81,7 @@ def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents as compressed token files, read them back, and say where each lies."""
     folder = token_files.write_token_files(documents(spark, source_dir))
-    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.col("checksum").alias("ids_crc32"))
+    return token_files.read_token_files(spark, folder, with_ids=False).select("doc_id", "start", "n_tokens", F.col("checksum").alias("ids_crc32"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

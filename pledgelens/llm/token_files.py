@@ -105,14 +105,23 @@ class Tokens:
 def _tokenise(path: str, end_id: int) -> Callable:
     end = array("I", [end_id]).tobytes()
 
+    def row(doc_ids: pa.Array, halves: list, totals: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([doc_ids, pa.array(halves, pa.binary()), pa.array(totals, pa.binary())], ["doc_id", "halves", "totals"])
+
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = None
+        tokens, total = None, np.zeros(0, np.int64)
         for batch in slices(batches, max_bytes=2_000_000):
             tokens = tokens or Tokens(path)
             ids = tokens.encode([t.decode() if t else "" for t in batch.column("text").to_pylist()])
+            own = np.bincount(np.frombuffer(end.join([*ids, b""]), "<u4"))
+            if len(own) > len(total):
+                own, total = total, own
+            total[: len(own)] += own
             # Low and high halves apart: the high ones are mostly zero and take no room on disk.
             halves = [np.frombuffer(i + end, "<u2").reshape(-1, 2).T.tobytes() for i in ids]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(halves, pa.binary())], ["doc_id", "halves"])
+            yield row(batch.column("doc_id"), halves, [None] * len(halves))
+        # A last row has the task's counts of ids, so that no other pass over the ids is needed.
+        yield row(pa.array([None], pa.int64()), [None], [total.astype("<i8").tobytes()])
 
     return tokenise
 
@@ -122,14 +131,11 @@ def _ids(halves: bytes) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in slices(batches, "halves"):
-        own = np.bincount(np.concatenate([_ids(h) for h in batch.column("halves").to_pylist()]))
-        if len(own) > len(total):
-            own, total = total, own
-        total[: len(own)] += own
-    some = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["id", "n"])
+    for batch in batches:
+        for totals in batch.column("totals").to_pylist():
+            total = np.frombuffer(totals, "<i8")
+            some = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["id", "n"])
 
 
 def scaled(counts: np.ndarray, bits: int = SCALE_BITS) -> np.ndarray:
@@ -255,12 +261,12 @@ def write_token_files(docs: DataFrame, folder: str | None = None, vocabulary: st
     spark = docs.sparkSession
     folder = folder or f"{work_root(spark)}/token-files-{uuid.uuid4().hex}"
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    halves = saved(texts_of(docs).mapInArrow(_tokenise(path, end_id), "doc_id long, halves binary"), "token-ids")
+    coded = saved(texts_of(docs).mapInArrow(_tokenise(path, end_id), "doc_id long, halves binary, totals binary"), "token-ids")
     # At most one row for each entry of the vocabulary.
-    table = halves.mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toArrow()
+    table = coded.where("totals is not null").select("totals").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toArrow()
     ids, frequencies = table["id"].to_numpy(), scaled(table["n"].to_numpy()) if table.num_rows else np.zeros(0, np.int64)
     spark.createDataFrame(list(zip(ids.tolist(), frequencies.tolist())), "id long, frequency long").coalesce(1).write.parquet(f"{folder}/frequencies")
-    ordered = halves.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = coded.where("halves is not null").select("doc_id", "halves").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(_blocks(ids, frequencies, block_ids), BLOCK).write.parquet(f"{folder}/blocks")
     return folder
 
@@ -270,11 +276,11 @@ def _coder(spark: SparkSession, folder: str) -> Coder:
     return Coder(table["id"].to_numpy(), table["frequency"].to_numpy())
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     """The documents of ``folder``: ``doc_id``, ``start`` (ids before it), ``n_tokens``,
     ``checksum`` (CRC-32 of the ids read) and ``token_ids`` (little-endian unsigned 32-bit).
 
-    Blocks are decoded in parallel.  A document whose ids do not have the checksum written
+    Blocks are decoded in parallel.  Without ``with_ids``, ``token_ids`` is NULL.  A document whose ids do not have the checksum written
     with them fails the read.
     """
     coder = _coder(spark, folder)
@@ -291,12 +297,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 ids = coder.decode(row["stream"], row["states"], row["places"], row["n"]).astype("<u4", copy=False)
                 ends = np.cumsum(row["sizes"])
                 starts = ends - row["sizes"]
-                parts = [ids[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist())]
+                parts = [ids[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
                 sums = [zlib.crc32(p) for p in parts]
+                own = [p.tobytes() for p in parts] if with_ids else [None] * len(parts)
                 if sums != row["checksums"]:
                     raise ValueError(f"damaged block: documents from {row['first_id']} on")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["begin"] + row["before"]), pa.array(row["sizes"], pa.int64()), pa.array(sums, pa.int64()), pa.array(parts, pa.binary())],
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["begin"] + row["before"]), pa.array(row["sizes"], pa.int64()), pa.array(sums, pa.int64()), pa.array(own, pa.binary())],
                     ["doc_id", "start", "n_tokens", "checksum", "token_ids"],
                 )
 
