@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgelens.plans import approx, campaigns, histories, kpis, locations, markets, models, persist, quality, rates, relaunches, segments, studies, trends
+from pledgelens.plans import approx, campaigns, histories, kpis, locations, markets, models, persist, progress, quality, rates, relaunches, segments, spans, studies, trends
 from pledgelens.plans import categories as cat
 from pledgelens.plans.prepare import prepare_projects
 from pledgelens.plans.runner import run_all_reports as _run_all_reports
@@ -25,6 +25,7 @@ from pledgelens.session import job_folder
 from pledgelens.sources.schemas import PREPARED
 from pledgelens.sources.snapshot_table import current_snapshots
 from pledgelens.sources.store import files_digest, read_latest
+from pledgelens.streaming import overdue
 from pledgelens.streaming import queries as streams
 from pledgelens.sources.tables import load_campaign_tables as _load_campaign_tables
 from pledgelens.sources.tables import read_table, table_path
@@ -293,6 +294,10 @@ def success_rate_shifts(spark, source_dir):
     return studies.success_rate_shifts(projects(spark, source_dir), categories(spark, source_dir))
 
 
+def funding_progress(spark, source_dir):
+    return progress.funding_progress(scrapes(spark, source_dir), projects(spark, source_dir))
+
+
 def weekend_launch_effect(spark, source_dir):
     return studies.weekend_launch_effect(projects(spark, source_dir))
 
@@ -352,6 +357,13 @@ def campaign_history(spark, source_dir):
     return histories.campaign_history(spark, root)
 
 
+def running_campaigns_by_span(spark, source_dir):
+    """Add the scrapes to the stored monthly summaries, and answer every span from these."""
+    root = job_folder(spark, "running_campaigns", source_dir)
+    spans.add_running_campaigns(spark, root, scrapes(spark, source_dir))
+    return spans.running_campaigns_by_span(spark, root)
+
+
 def merge_project_snapshots(spark, source_dir):
     """Upsert the snapshots in projects into the campaign table (one row per id)."""
     return persist.upsert_snapshots(
@@ -414,6 +426,13 @@ def dashboard_cube_stream(spark, source_dir):
     return streams.dashboard_cube(spark, out, categories(spark, source_dir))
 
 
+def overdue_campaigns_stream(spark, source_dir):
+    out, ckpt = _stream_paths(spark, "overdue_campaigns_stream", source_dir)
+    stream = overdue.read_scrapes_stream(spark, f"{source_dir}/scrapes*.parquet")
+    overdue.overdue_campaigns_stream(stream, projects(spark, source_dir), out, ckpt).awaitTermination()
+    return overdue.overdue_campaigns(spark, out)
+
+
 def weekly_funds_with_watermark(spark, source_dir):
     out, ckpt = _stream_paths(spark, "weekly_funds_stream", source_dir)
     streams.weekly_funds_stream(_projects_stream(spark, source_dir), out, ckpt).awaitTermination()

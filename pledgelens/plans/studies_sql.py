@@ -64,3 +64,31 @@ SELECT o.id, o.category_id, o.goal_bucket, count(x.id) AS competitors, count(x.i
 FROM o LEFT JOIN o x ON o.category_id = x.category_id AND o.goal_bucket = x.goal_bucket AND o.id <> x.id AND x.a <= o.b AND x.b >= o.a
 GROUP BY ALL
 """
+
+# Exact counts; the report's own are within a few percent of them.
+RUNNING_CAMPAIGNS_BY_SPAN_SQL = f"""
+WITH r AS (SELECT DISTINCT id, year({ts("scraped_at")}) * 12 + month({ts("scraped_at")}) - 1 AS m FROM scrapes WHERE state = 'live' AND {_valid("scraped_at")} IS NOT NULL),
+k AS (SELECT DISTINCT m FROM r),
+s AS (SELECT a.m AS a, b.m AS b FROM k a JOIN k b ON b.m BETWEEN a.m AND a.m + 11)
+SELECT printf('%04d-%02d', a // 12, a % 12 + 1) AS from_month, printf('%04d-%02d', b // 12, b % 12 + 1) AS to_month, count(DISTINCT id) AS running_campaigns
+FROM s JOIN r ON r.m BETWEEN a AND b GROUP BY a, b
+"""
+
+FUNDING_PROGRESS_SQL = f"""
+WITH cur AS ({MERGE_PROJECT_SNAPSHOTS_SQL}),
+r AS (SELECT id, cur.state AS outcome, goal, s.pledged, scraped_at, CAST(1 + 10 * (scraped_at - launched_at) // (deadline - launched_at) AS INTEGER) AS tenth
+      FROM cur JOIN scrapes s USING (id)
+      WHERE cur.state IN ('successful', 'failed') AND goal > 0 AND deadline > launched_at AND s.pledged IS NOT NULL AND scraped_at >= launched_at AND scraped_at < deadline),
+l AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY id, tenth ORDER BY scraped_at DESC, pledged DESC) = 1),
+f AS (SELECT outcome, tenth, 100 * CAST(pledged AS DOUBLE) / CAST(goal AS DOUBLE) AS funded FROM l)
+SELECT outcome, tenth, count(*) AS campaigns, quantile_cont(funded, 0.25) AS funded_p25, quantile_cont(funded, 0.5) AS funded_p50, quantile_cont(funded, 0.75) AS funded_p75
+FROM f GROUP BY outcome, tenth
+"""
+
+OVERDUE_CAMPAIGNS_SQL = f"""
+WITH cur AS ({MERGE_PROJECT_SNAPSHOTS_SQL}),
+k AS (SELECT id, max(scraped_at) AS t FROM scrapes WHERE state IS NOT NULL GROUP BY id),
+l AS (SELECT id, t FROM k JOIN scrapes s USING (id) WHERE s.scraped_at = t AND state IS NOT NULL GROUP BY id, t HAVING bool_and(state = 'live')),
+c AS (SELECT max(scraped_at) AS clock FROM scrapes)
+SELECT id, deadline, t AS last_scraped_at, (clock - deadline) // 86400 AS days_overdue FROM l JOIN cur USING (id), c WHERE deadline < clock
+"""

@@ -53,7 +53,7 @@ def read_projects_stream(
 DEFAULT_INTERVAL = "10 seconds"
 
 
-def _start(writer, checkpoint: str, available_now: bool, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+def start(writer, checkpoint: str, available_now: bool, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
@@ -68,7 +68,7 @@ def prepare_stream(
 ) -> StreamingQuery:
     """Append prepared rows to the Parquet table at ``out_path``."""
     writer = prepare_projects(stream).writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return _start(writer, checkpoint, available_now, interval)
+    return start(writer, checkpoint, available_now, interval)
 
 
 def _publish_each(result_root: str, finish):
@@ -101,7 +101,7 @@ def monthly_outcomes_stream(
         .agg(F.count(F.lit(1)).alias("_n"), F.sum(success_flag()).alias("_wins"), F.sum(pledged_usd()).alias("_usd"))
     )
     writer = agg.writeStream.outputMode("complete").foreachBatch(_publish_each(result_root, _monthly_finish))
-    return _start(writer, checkpoint, available_now, interval)
+    return start(writer, checkpoint, available_now, interval)
 
 
 def _totals_finish(batch: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def outcome_totals_stream(
     """Running campaign counts and USD pledged per state value as stored."""
     agg = stream.groupBy("state").agg(F.count(F.lit(1)).alias("_n"), F.sum(pledged_usd()).alias("_usd"))
     writer = agg.writeStream.outputMode("complete").foreachBatch(_publish_each(result_root, _totals_finish))
-    return _start(writer, checkpoint, available_now, interval)
+    return start(writer, checkpoint, available_now, interval)
 
 
 def latest_snapshot_stream(
@@ -136,7 +136,7 @@ def latest_snapshot_stream(
         merge_into(batch.sparkSession, table_root, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(writer, checkpoint, available_now, interval)
+    return start(writer, checkpoint, available_now, interval)
 
 
 CUBE_KEYS = ["yr_month", "category_id", "goal_bucket", "state"]
@@ -202,7 +202,7 @@ def dashboard_cube_stream(
             winners.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(update)
-    return _start(writer, checkpoint, available_now, interval)
+    return start(writer, checkpoint, available_now, interval)
 
 
 def dashboard_cube(spark: SparkSession, root: str, categories: DataFrame) -> DataFrame:
@@ -258,4 +258,4 @@ def weekly_funds_stream(
         )
     )
     writer = weeks.writeStream.outputMode("complete").foreachBatch(_publish_each(result_root, _weekly_finish(lateness_days)))
-    return _start(writer, checkpoint, available_now, interval)
+    return start(writer, checkpoint, available_now, interval)

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 
 from pledgelens import jobs
 from pledgelens.operators.similarity import similar_sets
-from pledgelens.plans import studies
+from pledgelens.plans import spans, studies, studies_sql
 from pledgelens.plans.histories import campaign_history, merge_scrapes
 from pledgelens.session import work_root
+from pledgelens.sources.schemas import SCRAPES
+from pledgelens.streaming import overdue
 
+from .compare import duckdb_rows
 from .conftest import data_dir
 
 
@@ -29,6 +32,36 @@ def test_history_depends_on_neither_order_nor_batches(spark, scratch, compact_af
     assert rows(campaign_history(spark, whole)) == rows(campaign_history(spark, parts))
 
 
+def test_span_counts_are_close_and_grow_by_batches(spark, scratch):
+    source = data_dir("sf0.01")
+    scrapes = jobs.scrapes(spark, source)
+    half = F.pmod(F.xxhash64("id", "scraped_at"), F.lit(2)) == 0
+    for part in (scrapes.filter(half), scrapes.filter(~half), scrapes.filter(half)):
+        spans.add_running_campaigns(spark, scratch, part, compact_after=2)
+    found = {(r.from_month, r.to_month): r.running_campaigns for r in spans.running_campaigns_by_span(spark, scratch).collect()}
+    exact = {r[:2]: r[2] for r in duckdb_rows(source, studies_sql.RUNNING_CAMPAIGNS_BY_SPAN_SQL)[1]}
+    assert found.keys() == exact.keys() and len(exact) > 100
+    assert all(abs(found[k] - n) <= max(1, 0.05 * n) for k, n in exact.items())
+
+
+def test_overdue_campaigns_follow_the_clock(spark, scratch):
+    # Made-up campaigns that both end at second 100.
+    source, landing = data_dir("odd"), os.path.join(scratch, "scrapes")
+    projects = jobs.projects(spark, source).limit(1).withColumn("id", F.explode(F.array(F.lit(1).cast("bigint"), F.lit(2).cast("bigint")))).withColumn("deadline", F.lit(100).cast("bigint"))
+    projects = projects.checkpoint()
+    steps = [
+        ([(1, 50, "live"), (2, 60, "live")], []),
+        ([(3, 200_000, None)], [(1, 100, 50, 2), (2, 100, 60, 2)]),
+        ([(1, 150, "failed"), (2, 40, "failed")], [(2, 100, 60, 2)]),
+    ]
+    for arrived, want in steps:
+        batch = spark.createDataFrame([(*r, None, None) for r in arrived], SCRAPES)
+        batch.write.mode("append").parquet(landing)
+        stream = overdue.read_scrapes_stream(spark, landing)
+        overdue.overdue_campaigns_stream(stream, projects, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+        assert sorted(map(tuple, overdue.overdue_campaigns(spark, f"{scratch}/out").collect())) == want
+
+
 def test_a_late_scrape_splits_a_period(spark, scratch):
     columns = "id bigint, scraped_at bigint, state string, pledged decimal(20,2), backers_count bigint"
     batch = lambda *r: spark.createDataFrame([(1, t, s, None, b) for t, s, b in r], columns)

@@ -32,6 +32,8 @@ CASES = {
     "time_to_success": studies_sql.TIME_TO_SUCCESS_SQL,
     "weekend_launch_effect": studies_sql.WEEKEND_LAUNCH_EFFECT_SQL,
     "direct_competitors": studies_sql.DIRECT_COMPETITORS_SQL,
+    "funding_progress": studies_sql.FUNDING_PROGRESS_SQL,
+    "overdue_campaigns_stream": studies_sql.OVERDUE_CAMPAIGNS_SQL,
     "null_audit": quality_sql.NULL_AUDIT_SQL,
     "overfunding_outliers": quality_sql.OVERFUNDING_OUTLIERS_SQL,
     "duration_outliers": quality_sql.DURATION_OUTLIERS_SQL,
