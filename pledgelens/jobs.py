@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgelens.plans import approx, campaigns, histories, kpis, locations, markets, models, persist, progress, quality, rates, relaunches, segments, spans, studies, trends
+from pledgelens.plans import approx, campaigns, histories, kpis, locations, markets, models, persist, progress, quality, ranges, rates, relaunches, segments, spans, studies, trends
 from pledgelens.plans import categories as cat
 from pledgelens.plans.prepare import prepare_projects
 from pledgelens.plans.runner import run_all_reports as _run_all_reports
@@ -294,6 +294,10 @@ def success_rate_shifts(spark, source_dir):
     return studies.success_rate_shifts(projects(spark, source_dir), categories(spark, source_dir))
 
 
+def category_performance_ranges(spark, source_dir):
+    return ranges.category_performance_ranges(projects(spark, source_dir), categories(spark, source_dir))
+
+
 def funding_progress(spark, source_dir):
     return progress.funding_progress(scrapes(spark, source_dir), projects(spark, source_dir))
 
