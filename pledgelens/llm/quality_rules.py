@@ -1,13 +1,15 @@
 """Quality rules for documents: counts of words, symbols and repeats, and n-gram perplexity.
 
-The language model is a modified Kneser-Ney model of letters within words.  Characters are
-folded to 32 classes, so there are at most ``2**20`` different sequences of four, and the whole
-model stays under 20 MB whatever the corpus: small enough for every task to hold.  Its counts
-cover all words of all documents; each task sums up its own before Spark adds them.
+Each language has a modified Kneser-Ney model of sequences of five bytes, spaces between words
+included.  Bytes serve every script alike.  Spark counts the sequences of all documents and
+derives their probabilities by joins and windows, so a model may outgrow any machine's memory.
 
-The model is stored as sorted arrays of hashed n-grams with their probabilities, one pair of
-arrays for each order.  A document's perplexity is that of its words; words recur, so a task
-looks most of them up only once.
+Documents are handled in chunks of some 16 MB of text.  A chunk gets the probabilities of its own
+sequences only, as a sorted array of hashes.  These are far fewer than its characters.
+
+Models learn prose: texts that pass the base rules and have few symbols.  Otherwise tables and
+debris would make themselves look usual.  A text does not vouch for itself either: what it is
+compared with has each of its sequences once less.
 
 What is usual differs between languages.  Each language therefore gets a lower and an upper
 bound from the quartiles of its own documents.  Text below is repetitive, text above is no
@@ -16,154 +18,47 @@ prose of that language.
 
 from __future__ import annotations
 
-import unicodedata
-from collections import Counter
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgelens.llm.batches import saved, slices, texts_of
 
-ORDER = 4
+ORDER = 5
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+# Texts with more symbols for 100 words are judged, but not learned from.
+LEARNED_SYMBOLS_PERCENT = 1
 # How many times the distance between the quartiles a document may lie outside them.
-BAND_WIDTH = 4.0
-WORDS_HELD = 300_000
-
-# Classes of characters: 0 the edge of a word, 1-26 letters, then what else there is.
-EDGE, DIGIT, APOSTROPHE, OTHER_LETTER, MARK, SYMBOL = 0, 27, 28, 29, 30, 31
-
-
-def character_classes() -> np.ndarray:
-    """The class of each character up to U+024F; accented letters count as their base letter."""
-    out = np.full(0x250, MARK, np.uint8)
-    for code in range(0x250):
-        base = unicodedata.normalize("NFD", chr(code).lower())[0]
-        if "a" <= base <= "z":
-            out[code] = ord(base) - 96
-        elif base.isalpha():
-            out[code] = OTHER_LETTER
-        elif base.isdigit():
-            out[code] = DIGIT
-    out[ord("'")] = APOSTROPHE
-    out[[ord(c) for c in SYMBOLS]] = SYMBOL
-    return out
-
-
-CLASSES = character_classes()
-
-
-def word_ngrams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All n-grams of four classes that end in a word or at its end, and each one's word.
-
-    The place before a word's first character holds edges.  An n-gram is a 20-bit number, the
-    latest class lowest.
-    """
-    joined = b"\0".join(words) + b"\0"
-    codes = np.frombuffer(joined.decode().encode("utf-32-le"), np.uint32)
-    classes = np.where(codes < 0x250, CLASSES[np.minimum(codes, 0x24F)], OTHER_LETTER).astype(np.uint32)
-    end = codes == 0
-    classes[end] = EDGE
-    word = np.cumsum(end) - end
-    first = np.concatenate(([0], np.flatnonzero(end)[:-1] + 1))
-    place = np.arange(len(codes)) - first[word]
-    out = classes.copy()
-    for back in range(1, ORDER):
-        at = np.flatnonzero(place >= back)
-        out[at] |= classes[at - back] << np.uint32(5 * back)
-    return out, word
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << 5 * ORDER, np.int64)
-
-    def add(words: Counter) -> None:
-        if words:
-            grams, word = word_ngrams(list(words))
-            times = np.fromiter(words.values(), np.float64, len(words))
-            total[:] += np.bincount(grams, times[word], len(total)).astype(np.int64)
-
-    words: Counter = Counter()
-    for batch in slices(batches):
-        for text in batch.column("text").to_pylist():
-            words.update((text or b"").replace(b"\0", b" ").split())
-        if len(words) > WORDS_HELD:
-            add(words)
-            words.clear()
-    add(words)
-    some = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["gram", "n"])
-
-
-def hashed(grams: np.ndarray) -> np.ndarray:
-    """A 32-bit hash that no two n-grams of one order share: each step can be undone."""
-    x = grams.astype(np.uint32) * np.uint32(0x9E3779B1)
-    return (x ^ (x >> np.uint32(15))) * np.uint32(0x85EBCA77)
-
-
-@dataclass
-class HashArrays:
-    """``keys``: hashed n-grams, ascending; ``values``: a row for each."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, grams: np.ndarray, values: np.ndarray) -> HashArrays:
-        keys = hashed(grams)
-        order = np.argsort(keys)
-        return cls(keys[order], values[order])
-
-    def get(self, grams: np.ndarray) -> np.ndarray:
-        """The n-grams' values, 0 for unknown ones."""
-        if not len(self.keys):
-            return np.zeros(len(grams))
-        keys = hashed(grams)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.values[at], 0.0)
+BAND_WIDTH = 6.0
+CHUNK_BYTES = 16_000_000
+PART_BYTES = 4_000_000
 
+# An n-gram is a number: the latest byte lowest, and the language in the bits above all bytes.
+GRAM_BITS = 8 * ORDER
+LANGUAGE_MASK = -(1 << GRAM_BITS)
+# Stands before each text, so that its first n-grams hold nothing of another one.
+EDGE = b"\0" * (ORDER - 1)
 
-class KneserNey:
-    """A modified Kneser-Ney model from the counts of its longest n-grams.
+MEASURES = (
+    "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+    "n_repeat_words long, base_failed boolean"
+)
+CHUNK = (
+    f"chunk long, docs array<struct<{MEASURES}, language long, n_bytes long>>, text binary, size long, "
+    "grams array<long>, times array<long>"
+)
 
-    Shorter n-grams count by how many different classes precede them.  Each order has three
-    discounts, for n-grams seen once, twice, and more often; what they free goes to the next
-    shorter order, in the end to all classes evenly.
-    """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self.chances: list[HashArrays] = []
-        self.backoffs: list[HashArrays] = []
-        levels = [(grams.astype(np.int64), counts.astype(np.float64))]
-        for order in range(ORDER - 1, 0, -1):
-            shorter, n = np.unique(levels[-1][0] & ((1 << 5 * order) - 1), return_counts=True)
-            levels.append((shorter, n.astype(np.float64)))
-        for grams, counts in reversed(levels):
-            n1, n2, n3, n4 = (float((counts == k).sum()) for k in (1, 2, 3, 4))
-            y = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
-            steps = [1 - 2 * y * n2 / n1 if n1 else y, 2 - 3 * y * n3 / n2 if n2 else y, 3 - 4 * y * n4 / n3 if n3 else y]
-            discounts = np.array([0.0, *(min(max(d, 0.05), k) for k, d in enumerate(steps, 1))])
-            off = np.minimum(discounts[np.minimum(counts, 3).astype(int)], 0.95 * counts)
-            contexts, at = np.unique(grams >> 5, return_inverse=True)
-            total = np.bincount(at, counts)
-            self.chances.append(HashArrays.of(grams, (counts - off) / total[at]))
-            self.backoffs.append(HashArrays.of(contexts, np.bincount(at, off) / total))
-
-    def log_chances(self, grams: np.ndarray) -> np.ndarray:
-        """The log probability of each n-gram's last class after the ones before it."""
-        chance = np.full(len(grams), 1 / 32)
-        for order, (own, backoff) in enumerate(zip(self.chances, self.backoffs), 1):
-            gram = grams & np.uint32((1 << 5 * order) - 1)
-            free = backoff.get(gram >> np.uint32(5))
-            # An unseen context leaves everything to the shorter order.
-            chance = np.where(free > 0, own.get(gram) + free * chance, chance)
-        return np.log(chance)
+def ngrams(joined: bytes) -> np.ndarray:
+    """The n-gram that ends at each byte, without its language."""
+    windows = np.ndarray(len(joined), ">i8", bytes(7) + joined, strides=(1,))
+    return windows.astype(np.int64) & ~LANGUAGE_MASK
 
 
 def repeated_words(words: list[bytes], window: int = 3) -> int:
@@ -188,58 +83,163 @@ def repeated_words(words: list[bytes], window: int = 3) -> int:
     return int(covered.sum())
 
 
-def _measure(model: KneserNey) -> Callable:
-    symbols = [c.encode() for c in SYMBOLS]
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place: dict[bytes, int] = {}
-        scores = np.zeros((0, 2))
-        for batch in slices(batches):
-            if len(place) > WORDS_HELD:
-                place, scores = {}, scores[:0]
-            texts = [t or b"" for t in batch.column("text").to_pylist()]
-            split = [t.split() for t in texts]
-            fresh = list({w for words in split for w in words if w not in place})
-            for word in fresh:
-                place[word] = len(place)
-            if fresh:
-                grams, word = word_ngrams([w.replace(b"\0", b" ") for w in fresh])
-                logs = np.bincount(word, model.log_chances(grams), len(fresh))
-                scores = np.vstack((scores, np.column_stack((logs, np.bincount(word, minlength=len(fresh))))))
-            rows = []
-            for text, words in zip(texts, split):
-                lines = [line for line in text.split(b"\n") if line and not line.isspace()] if b"\n" in text else []
-                joined = b"".join(words)
-                log, steps = scores[[place[w] for w in words]].sum(axis=0) if words else (0.0, 0.0)
-                rows.append(
-                    (
-                        len(words),
-                        len(joined.decode()),
-                        sum(map(text.count, symbols)),
-                        len(lines) - len(set(lines)),
-                        repeated_words(words),
-                        -log / steps if steps else None,
-                    )
-                )
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.float64()])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("lang"), *columns],
-                ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"],
-            )
-
-    return measure
+def _measures(text: bytes, words: list[bytes], joined: bytes) -> tuple:
+    lines = [line for line in text.split(b"\n") if line and not line.isspace()] if b"\n" in text else []
+    repeats = repeated_words(words)
+    return (
+        len(words),
+        len(joined.decode()) - max(0, len(words) - 1),
+        sum(text.count(c.encode()) for c in SYMBOLS),
+        len(lines) - len(set(lines)),
+        repeats,
+        len(words) < MIN_WORDS or 100 * repeats > MAX_REPEATED_PERCENT * len(words),
+    )
 
 
-MEASURES = (
-    "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-    "n_repeat_words long, log_perplexity double"
-)
+def _summed(grams: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(grams)
+    own, first = np.unique(grams[order], return_index=True)
+    return own, np.add.reduceat(times[order], first) if len(first) else times
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Measures, n-grams and compressed words of about ``CHUNK_BYTES`` of text in each row."""
+    number = TaskContext.get().partitionId() << 32
+    docs, joined, counts = [], [], []
 
+    def chunk() -> pa.RecordBatch:
+        fields = [field.split()[0] for field in MEASURES.split(", ")] + ["language", "n_bytes"]
+        rows = pa.StructArray.from_arrays([pa.concat_arrays(c) for c in zip(*docs)], fields)
+        text = b"".join(joined)
+        grams, times = _summed(*(np.concatenate(c) for c in zip(*counts)))
+        listed = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array([number]), listed(rows), pa.array([pa.compress(text, "zstd", asbytes=True)]), pa.array([len(text)]),
+                listed(pa.array(grams)), listed(pa.array(times)),
+            ],
+            ["chunk", "docs", "text", "size", "grams", "times"],
+        )
 
-def train(docs: DataFrame) -> KneserNey:
-    """A model of all words of all texts; at most ``2**20`` counts come to the driver."""
-    counts = texts_of(docs).mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    return KneserNey(counts["gram"].to_numpy(), counts["n"].to_numpy())
+    for batch in slices(batches):
+        rows, parts = [], ([], [])
+        for text, language in zip(batch.column("text").to_pylist(), batch.column("language").to_pylist()):
+            words = (text or b"").split()
+            line = b" ".join(words)
+            rows.append(_measures(text or b"", words, line))
+            prose = not rows[-1][-1] and 100 * rows[-1][2] <= LEARNED_SYMBOLS_PERCENT * len(words)
+            joined.append(EDGE + line.replace(b"\0", b" "))
+            parts[prose].append((joined[-1], language))
+        for times, part in enumerate(parts):
+            if part:
+                grams = ngrams(b"".join(text for text, _ in part))
+                inside = grams & 255 > 0
+                grams |= np.repeat([language for _, language in part], [len(text) for text, _ in part])
+                own, n = np.unique(grams[inside], return_counts=True)
+                counts.append((own, n * times))
+        measures = [pa.array(c) for c in zip(*rows)]
+        sizes = pa.array([len(text) for text in joined[-len(rows) :]])
+        docs.append([batch.column("doc_id"), batch.column("lang"), *measures, batch.column("language"), sizes])
+        if sum(map(len, joined)) >= CHUNK_BYTES:
+            yield chunk()
+            number += 1
+            docs, joined, counts = [], [], []
+    if docs:
+        yield chunk()
+
+
+def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
+    """What n-grams seen never, once, twice and more often give up, from how many there are of each."""
+    y = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
+    steps = [1 - 2 * y * n2 / n1 if n1 else y, 2 - 3 * y * n3 / n2 if n2 else y, 3 - 4 * y * n4 / n3 if n3 else y]
+    return [0.0, *(min(max(d, 0.05), 0.95 * k) for k, d in enumerate(steps, 1))]
+
+
+def chances(counts: DataFrame) -> DataFrame:
+    """``gram`` and ``chance``: the probability of its last byte after the others, for each row of ``counts``.
+
+    ``counts`` has each ``gram`` once, with how often it was learned (``n``, which may be 0).
+    Shorter n-grams count by how many different bytes precede them.  What the discounts free goes
+    to the next shorter order, in the end to all bytes evenly.  One occurrence of the n-gram is
+    taken out of the counts first, as it belongs to the text that is judged.
+    """
+    levels = [counts]
+    for order in range(ORDER - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND(F.lit(LANGUAGE_MASK | (1 << 8 * order) - 1)).alias("gram")
+        levels.append(saved(levels[-1].groupBy(shorter).agg(F.count_if(F.col("n") > 0).alias("n")), "shorter-ngrams"))
+    lower = None
+    for order, level in enumerate(reversed(levels), 1):
+        off = discounts(*level.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first())
+
+        def freed(n: Column) -> Column:
+            return F.element_at(F.array(*map(F.lit, off)), F.least(n, F.lit(3)).cast("int") + 1)
+
+        # At most 255 n-grams have the same bytes before the last one.
+        context = Window.partitionBy(F.col("gram").bitwiseAND(F.lit(-256)))
+        level = level.select("gram", "n", F.sum("n").over(context).alias("total"), F.sum(freed(F.col("n"))).over(context).alias("free"))
+        if lower is None:
+            level = level.select("*", F.lit(1 / 255).alias("low"), F.lit(1 / 255).alias("low_less"))
+        else:
+            shorter = F.col("gram").bitwiseAND(F.lit(LANGUAGE_MASK | (1 << 8 * (order - 1)) - 1))
+            level = level.withColumn("shorter", shorter).join(lower, "shorter")
+        n, total, free = F.col("n"), F.col("total"), F.col("free")
+        less = F.greatest(n - 1, F.lit(0))
+        low_less = F.when(n == 1, F.col("low_less")).otherwise(F.col("low"))
+        whole = F.when(total > 0, (n - freed(n) + free * F.col("low")) / total).otherwise(F.col("low"))
+        reduced = F.when(n == 0, whole).when(total == 1, low_less).otherwise(
+            (less - freed(less) + (free - freed(n) + freed(less)) * low_less) / (total - 1)
+        )
+        lower = level.select(F.col("gram").alias("shorter"), whole.alias("low"), reduced.alias("low_less"))
+    return lower.select(F.col("shorter").alias("gram"), F.col("low_less").alias("chance"))
+
+
+class HashArrays:
+    """Values of n-grams, sorted by hash.  The first bits of a hash tell where to look."""
+
+    def __init__(self, grams: np.ndarray, values: np.ndarray):
+        keys = self.hashed(grams)
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        bits = max(1, len(keys).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(self.keys, np.arange(1 << bits, dtype=np.uint64) << self.shift)
+
+    @staticmethod
+    def hashed(grams: np.ndarray) -> np.ndarray:
+        """No two n-grams share a hash, as multiplying by an odd number can be undone."""
+        return grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+    def get(self, grams: np.ndarray) -> np.ndarray:
+        """The values of n-grams, all of which must be known."""
+        keys = self.hashed(grams)
+        at = self.first[keys >> self.shift]
+        late = np.flatnonzero(self.keys[at] != keys)
+        while len(late):
+            at[late] += 1
+            late = late[self.keys[at[late]] != keys[late]]
+        return self.values[at]
+
+
+def _score(chunks: pa.Table, model: pa.Table) -> pa.Table:
+    """The documents of a chunk with the log of their perplexity."""
+    docs = pa.Table.from_struct_array(chunks["docs"].combine_chunks().flatten())
+    text = pa.decompress(chunks["text"][0].as_py(), chunks["size"][0].as_py(), "zstd", asbytes=True)
+    logs = HashArrays(model["gram"].to_numpy(), np.log(model["chance"].to_numpy()))
+    language, sizes = docs["language"].to_numpy(), docs["n_bytes"].to_numpy()
+    begins = np.cumsum(sizes) - sizes
+    perplexity = np.full(len(sizes), np.nan)
+    # Some texts at a time, to save memory.
+    cuts = np.unique(np.searchsorted(begins, np.arange(0, len(text), PART_BYTES)))
+    for first, end in zip(cuts, [*cuts[1:], len(sizes)]):
+        own = slice(first, end)
+        grams = ngrams(text[begins[first] : begins[end - 1] + sizes[end - 1]])
+        inside = grams & 255 > 0
+        grams |= np.repeat(language[own], sizes[own])
+        found = np.zeros(len(grams))
+        found[inside] = logs.get(grams[inside])
+        letters = sizes[own] - len(EDGE)
+        perplexity[own] = -np.add.reduceat(found, begins[own] - begins[first]) / np.where(letters > 0, letters, np.nan)
+    return docs.drop(["language", "n_bytes"]).append_column("log_perplexity", pa.array(perplexity, from_pandas=True))
 
 
 def judge_quality(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
@@ -250,17 +250,23 @@ def judge_quality(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
     ``n_symbols`` (characters of ``SYMBOLS``); ``n_dup_lines`` (lines with a word that equal an
     earlier line); ``n_repeat_words`` (words in three-word windows that the text has twice or
     more); ``base_failed`` (under 50 words, or over half of them repeated); ``kept``;
-    ``perplexity`` of a character, and its bounds ``lower`` and ``upper`` for the document's ``lang``.
+    ``perplexity`` of a byte, and its bounds ``lower`` and ``upper`` for the document's ``lang``.
 
     A document is kept if it passes the base rules and its perplexity lies within the bounds.
     The bounds come from the documents that pass the base rules.  Documents without ``lang`` have
-    bounds of their own.  NULL and empty texts have zeros, no perplexity, and fail.  Rows that
-    repeat are judged alike; an empty table gives an empty table.
+    a model and bounds of their own.  NULL and empty texts have zeros, no perplexity, and fail.
+    Texts are read whole, however long; one that is longer than a chunk is a chunk by itself.
+    Rows that repeat are judged alike.  Other columns are ignored; an empty table gives no rows.
     """
-    model = train(docs)
-    texts = texts_of(docs, F.col("lang").cast("string").alias("lang"))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    measured = saved(texts.mapInArrow(_measure(model), MEASURES).withColumn("base_failed", failed), "quality")
+    lang = F.col("lang").cast("string")
+    language = F.xxhash64(lang).bitwiseAND(F.lit(LANGUAGE_MASK))
+    texts = texts_of(docs, lang.alias("lang"), language.alias("language"))
+    chunks = saved(texts.mapInArrow(_chunks, CHUNK), "text-chunks")
+    grams = chunks.select(F.col("chunk").alias("asked_by"), F.inline(F.arrays_zip(F.col("grams").alias("gram"), F.col("times").alias("n"))))
+    model = chances(saved(grams.groupBy("gram").agg(F.sum("n").alias("n")), "ngrams"))
+    wanted = grams.select("asked_by", "gram").join(model, "gram")
+    scored = chunks.select("chunk", "docs", "text", "size").groupBy("chunk").cogroup(wanted.groupBy("asked_by"))
+    measured = saved(scored.applyInArrow(_score, f"{MEASURES}, log_perplexity double"), "quality")
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000)
     spread = band_width * (F.col("q")[1] - F.col("q")[0])
     # A row for each language.

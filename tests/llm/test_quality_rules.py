@@ -1,10 +1,11 @@
 import math
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from pledgelens.llm.quality_rules import KneserNey, hashed, judge_quality, repeated_words, train, word_ngrams
+from pledgelens.llm.quality_rules import HashArrays, chances, discounts, judge_quality, ngrams, repeated_words
 from tests.conftest import data_dir
 
 
@@ -46,29 +47,67 @@ def test_most_good_documents_stay_and_symbol_noise_goes(spark, documents):
     rows = judge_quality(documents.union(noise)).join(labels, "doc_id", "left").collect()
     good = [r.kept for r in rows if r.quality == 1 and not r.base_failed]
     assert sum(good) / len(good) > 0.98
-    assert not any(r.kept for r in rows if r.doc_id < 0)
-
-
-def test_chances_add_up_to_one(documents):
-    model = train(documents)
-    for context in (0, 20, 20 << 5 | 8, (20 << 5 | 8) << 5 | 5, 31 << 10 | 31 << 5 | 31):
-        grams = (np.uint32(context << 5) | np.arange(32, dtype=np.uint32)).astype(np.uint32)
-        assert math.isclose(np.exp(model.log_chances(grams)).sum(), 1, rel_tol=1e-6)
-
-
-def test_a_model_without_counts_is_uniform():
-    none = np.zeros(0, np.int64)
-    assert np.allclose(KneserNey(none, none).log_chances(np.arange(5, dtype=np.uint32)), -math.log(32))
-
-
-def test_ngrams_stay_within_words():
-    grams, word = word_ngrams([b"ab", "é1".encode()])
-    assert grams.tolist() == [1, 1 << 5 | 2, (1 << 5 | 2) << 5, 5, 5 << 5 | 27, (5 << 5 | 27) << 5]
-    assert word.tolist() == [0, 0, 0, 1, 1, 1]
-
-
-def test_hash_is_one_to_one():
-    assert len(np.unique(hashed(np.arange(1 << 20)))) == 1 << 20
+    assert not any(r.kept for r in rows if r.doc_id < 0 or r.quality == 0)
+
+
+def plain_chance(gram, counts, off):
+    """The probability of the last byte after the others; ``counts`` are how often n-grams were seen."""
+    order = len(gram)
+    if not order:
+        return 1 / 255
+    seen = {g: n for g, n in counts.items() if g[:-1] == gram[:-1] and n}
+    shorter = Counter(g[1:] for g, n in counts.items() if n)
+    low = plain_chance(gram[1:], shorter, off)
+    if not seen:
+        return low
+    freed = sum(off[order][min(n, 3)] for n in seen.values())
+    own = seen.get(gram, 0)
+    return (own - off[order][min(own, 3)] + freed * low) / sum(seen.values())
+
+
+def test_chances_match_a_plain_model_without_the_occurrence(spark):
+    texts = [b"the cat sat on the mat", b"the bat that sat there", b"a cat ate"]
+    seen = Counter((b"\0" * 4 + t)[i : i + 5] for t in texts for i in range(len(t)))
+    seen[b"e dog"] = 0
+    off, level = {}, seen
+    for order in range(5, 0, -1):
+        off[order] = discounts(*(sum(n == k for n in level.values()) for k in (1, 2, 3, 4)))
+        level = Counter({g: sum(n > 0 for h, n in level.items() if h[1:] == g) for g in {h[1:] for h in level}})
+    assert math.isclose(sum(plain_chance(b"the " + bytes([c]), seen, off) for c in range(1, 256)), 1)
+
+    number = {int.from_bytes(g): g for g in seen}
+    rows = chances(spark.createDataFrame([(k, seen[g]) for k, g in number.items()], "gram long, n long")).collect()
+    assert len(rows) == len(seen)
+    for row in rows:
+        gram = number[row.gram]
+        less = seen - Counter([gram]) if seen[gram] else seen
+        assert math.isclose(row.chance, plain_chance(gram, less, off), rel_tol=1e-9)
+
+
+def test_nonsense_in_other_scripts_goes_and_prose_stays(spark):
+    # The languages are made up: words in Greek and Cyrillic letters, and the same letters at random.
+    rng = random.Random(3)
+    rows, nonsense = [], set()
+    for lang, letters in (("el", "αβγδεζηθικλμνξοπρστυφχψω"), ("ru", "абвгдежзийклмнопрстуфхцчшщыьэюя")):
+        words = ["".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(300)]
+        for i in range(200):
+            text = " ".join(rng.choices(words, k=300))
+            if i % 20 == 0:
+                text = "".join(rng.choices(letters + " ", k=1500))
+                nonsense.add(len(rows))
+            rows.append((len(rows), text, lang))
+    kept = {r.doc_id: r.kept for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not any(kept[i] for i in nonsense)
+    assert sum(kept.values()) >= 0.98 * (len(rows) - len(nonsense))
+
+
+def test_hash_arrays_find_every_ngram():
+    grams = np.unique(np.random.default_rng(1).integers(-(2**62), 2**62, 5000))
+    assert (HashArrays(grams, np.arange(len(grams))).get(grams[::-1]) == np.arange(len(grams))[::-1]).all()
+
+
+def test_ngrams_cross_words():
+    assert [int(g).to_bytes(5) for g in ngrams("a é".encode())] == [b"\0\0\0\0a", b"\0\0\0a ", b"\0\0a \xc3", b"\0a \xc3\xa9"]
 
 
 @pytest.mark.parametrize("text", ["", "a", "a b c", "a a a a", "a b c a b c d", "a b c d a b c"])
