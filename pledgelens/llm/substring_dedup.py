@@ -11,8 +11,8 @@ therefore has a set of symbols that depend on nothing outside it; the longest of
 the largest name) is its anchor, and equal windows have equal anchors.
 
 1. Documents send their anchors; those that two documents share reveal possible repeats.
-2. Windows with a shared anchor, or with none (inside long periodic stretches), send the
-   hash of their words.  A window is repeated if a smaller ``doc_id`` has the same hash.
+2. Windows with a shared anchor, or with none (inside long periodic stretches), send two
+   hashes of their words.  A window is repeated if a smaller ``doc_id`` has the same two.
 3. Words covered by a repeated window go.
 
 Both exchanges first settle what they can within a batch of documents: of the documents in
@@ -20,8 +20,9 @@ a batch that share a key only one stands for it in the exchange.  A passage that
 all documents share thus sends one row per batch, not one per document, to the task that
 compares it.
 
-Window hashes have 64 bits.  Two different windows among ``n`` are taken as equal with a
-probability of about ``n**2 / 2**65``.
+Documents are compared by 128 bits for each window, so that even among 10**13 windows no two
+different ones are taken as equal.  Where a document's repeated windows lie is then looked up by
+the first 64 bits, among that document's own windows only.
 """
 
 from __future__ import annotations
@@ -53,7 +54,9 @@ def _named(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    """Two independent hashes of each word, one in each row."""
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.uint64)
+    return np.ascontiguousarray(digests.reshape(-1, 2).T)
 
 
 def _before(x: np.ndarray) -> np.ndarray:
@@ -123,7 +126,7 @@ class Sequence:
         self.ends = np.cumsum(size + 1)
         self.start = self.ends - size
         self.n = int(self.ends[-1]) + 1
-        self.symbols = word_hashes([w for ws in self.words for w in (b"", *ws)] + [b""])
+        self.symbols, self.more = word_hashes([w for ws in self.words for w in (b"", *ws)] + [b""])
         self.wall = np.zeros(self.n, bool)
         self.wall[0] = self.wall[self.ends] = True
         self.symbols[self.wall] = _mix(np.arange(len(size) + 1, dtype=np.uint64) ^ np.uint64(0xA5A5A5A5A5A5A5A5))
@@ -131,12 +134,12 @@ class Sequence:
         # Where a whole window fits.
         self.fits = ~self.wall & (np.arange(self.n) + window <= self.ends[self.doc])
 
-    def window_hashes(self) -> np.ndarray:
-        """A hash of the words of the window at each place where one fits."""
-        base = 0x5851F42D4C957F2D
+    def window_hashes(self, second: bool = False) -> np.ndarray:
+        """A hash of the words of the window at each place where one fits; a ``second`` one is independent."""
+        symbols, base = (self.more, 0x2545F4914F6CDD1D) if second else (self.symbols, 0x5851F42D4C957F2D)
         up, down = np.full(self.n, base, np.uint64), np.full(self.n, pow(base, -1, 1 << 64), np.uint64)
         up[0] = down[0] = 1
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(self.symbols * np.cumprod(up))))
+        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(symbols * np.cumprod(up))))
         at = np.flatnonzero(self.fits)
         return _mix((total[at + self.window] - total[at]) * np.cumprod(down)[at])
 
@@ -152,29 +155,34 @@ class Sequence:
         return _largest_over(self.n, begin[some], end[some], value)[self.fits]
 
 
-ROUTED = "route long, key long, doc_id long, settled boolean"
+ROUTED = "route long, more long, key long, doc_id long, settled boolean"
 
 
-def _routed(key: np.ndarray, doc_id: np.ndarray, every: bool) -> pa.RecordBatch:
-    """Distinct (key, doc_id) rows for the exchange; settled ones go to any task.
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it; the first one does."""
+    return np.concatenate(([True], np.any([c[1:] != c[:-1] for c in columns], axis=0)))[: len(columns[0])]
+
+
+def _routed(key: np.ndarray, more: np.ndarray, doc_id: np.ndarray, every: bool) -> pa.RecordBatch:
+    """Distinct rows for the exchange; settled ones go to any task.  Keys are equal if ``more`` is, too.
 
     For each key the smallest doc_id represents the batch.  The others are settled: that an
     earlier document has the key is known.  With ``every``, the representative is settled as
     well if the batch has another document with the key.
     """
-    order = np.lexsort((doc_id, key))
-    key, doc_id = key[order], doc_id[order]
-    new_key = np.concatenate(([True], key[1:] != key[:-1]))[: len(key)]
-    new = (new_key | np.concatenate(([True], doc_id[1:] != doc_id[:-1]))[: len(key)])
-    key, doc_id, new_key = key[new], doc_id[new], new_key[new]
+    order = np.lexsort((doc_id, more, key))
+    key, more, doc_id = key[order], more[order], doc_id[order]
+    new = _changes(key, more, doc_id)
+    key, more, doc_id = key[new], more[new], doc_id[new]
+    new_key = _changes(key, more)
     settled = ~new_key
     if every and len(key):
         settled |= np.concatenate((~new_key[1:], [False]))
     key = key.view(np.int64)
     route = np.where(new_key, key, _mix(doc_id.view(np.uint64) + key.view(np.uint64)).view(np.int64))
     return pa.RecordBatch.from_arrays(
-        [pa.array(route), pa.array(key, mask=new_key), pa.array(doc_id), pa.array(settled)],
-        ["route", "key", "doc_id", "settled"],
+        [pa.array(route), pa.array(more.view(np.int64)), pa.array(key, mask=new_key), pa.array(doc_id), pa.array(settled)],
+        ["route", "more", "key", "doc_id", "settled"],
     )
 
 
@@ -185,7 +193,8 @@ def _send_anchors(window: int) -> Callable:
             anchor, doc = seq.anchors(), seq.doc[seq.fits]
             step = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])))[: len(doc)]
             doc_id = batch.column("doc_id").to_numpy()[doc[step]]
-            yield _routed(anchor[step], doc_id, every=True)
+            # An anchor only reveals what may repeat, so one hash will do.
+            yield _routed(anchor[step], np.zeros(len(doc_id), np.uint64), doc_id, every=True)
 
     return send
 
@@ -198,7 +207,7 @@ def _settle(every: bool) -> Callable:
             route, doc_id = table["route"].to_numpy(), table["doc_id"].to_numpy()
             own = table["key"].is_null().to_numpy()
             key = np.where(own, route, table["key"].fill_null(0).to_numpy())
-            group = np.cumsum(np.concatenate(([True], route[1:] != route[:-1]))) - 1
+            group = np.cumsum(_changes(route, table["more"].to_numpy())) - 1
             smallest = np.full(group[-1] + 1, np.iinfo(np.int64).max)
             np.minimum.at(smallest, group[own], doc_id[own])
             hit = table["settled"].to_numpy(zero_copy_only=False) | (own & (doc_id > smallest[group]))
@@ -218,7 +227,8 @@ def _send_windows(window: int) -> Callable:
             seq = Sequence(batch.column("text").to_pylist(), window)
             doc, anchor = seq.doc[seq.fits], seq.anchors()
             likely = _is_listed(anchor.view(np.int64), doc, batch.column("keys"))
-            yield _routed(seq.window_hashes()[likely], batch.column("doc_id").to_numpy()[doc[likely]], every=False)
+            doc_id = batch.column("doc_id").to_numpy()[doc[likely]]
+            yield _routed(seq.window_hashes()[likely], seq.window_hashes(second=True)[likely], doc_id, every=False)
 
     return send
 
@@ -285,7 +295,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     known = texts.where("doc_id is not null")
 
     def compared(sent: DataFrame, every: bool) -> DataFrame:
-        found = sent.repartition("route").sortWithinPartitions("route").mapInArrow(_settle(every), "doc_id long, key long")
+        found = sent.repartition("route").sortWithinPartitions("route", "more").mapInArrow(_settle(every), "doc_id long, key long")
         return found.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
     shared = compared(known.mapInArrow(_send_anchors(window), ROUTED), every=True)

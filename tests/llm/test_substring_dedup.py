@@ -1,10 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pledgelens.llm.substring_dedup import Sequence, remove_repeated_passages
+from pledgelens.llm.substring_dedup import Sequence, _routed, _settle, remove_repeated_passages
 
 
 def expected(docs, window):
@@ -66,6 +67,14 @@ def test_a_row_without_id_and_an_empty_table(spark):
     assert remove_repeated_passages(df.limit(0)).collect() == []
 
 
+def test_windows_that_agree_in_one_hash_only_are_different():
+    key = np.full(4, 7, np.uint64)
+    sent = [_routed(key[: len(ids)], np.array(more, np.uint64), np.array(ids), every=False) for more, ids in (([1, 2, 3, 3], [5, 6, 8, 9]), ([1], [4]))]
+    rows = pa.Table.from_batches(sent).sort_by([("route", "ascending"), ("more", "ascending")])
+    found = [pair for b in _settle(every=False)(iter(rows.combine_chunks().to_batches())) for pair in zip(*b.to_pydict().values())]
+    assert sorted(found) == [(5, 7), (9, 7)]
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.text("ab", min_size=12, max_size=40), st.text("ab", max_size=20), st.text("ab", max_size=20), st.text("ab", max_size=20))
 def test_equal_windows_have_equal_anchors_whatever_surrounds_them(shared, before, after, other):
