@@ -4,7 +4,7 @@ Each language has a modified Kneser-Ney model of sequences of five bytes, spaces
 included.  Bytes serve every script alike.  Spark counts the sequences of all documents and
 derives their probabilities by joins and windows, so a model may outgrow any machine's memory.
 
-Documents are handled in chunks of some 16 MB of text.  A chunk gets the probabilities of its own
+Documents are handled in chunks of some 24 MB of text.  A chunk gets the probabilities of its own
 sequences only, as a sorted array of hashes.  These are far fewer than its characters.
 
 Models learn prose: texts that pass the base rules and have few symbols.  Otherwise tables and
@@ -18,7 +18,9 @@ prose of that language.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgelens.llm.batches import saved, slices, texts_of
+from pledgelens.session import work_root
 
 ORDER = 5
 SYMBOLS = "#*$%&|<>"
@@ -36,7 +39,7 @@ MAX_REPEATED_PERCENT = 50
 LEARNED_SYMBOLS_PERCENT = 1
 # How many times the distance between the quartiles a document may lie outside them.
 BAND_WIDTH = 6.0
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 24_000_000
 PART_BYTES = 4_000_000
 
 # An n-gram is a number: the latest byte lowest, and the language in the bits above all bytes.
@@ -115,7 +118,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         return pa.RecordBatch.from_arrays(
             [
-                pa.array([number]), listed(rows), pa.array([pa.compress(text, "zstd", asbytes=True)]), pa.array([len(text)]),
+                pa.array([number]), listed(rows), pa.array([pa.Codec("zstd", 5).compress(text, asbytes=True)]), pa.array([len(text)]),
                 listed(pa.array(grams)), listed(pa.array(times)),
             ],
             ["chunk", "docs", "text", "size", "grams", "times"],
@@ -190,7 +193,7 @@ def chances(counts: DataFrame) -> DataFrame:
             (less - freed(less) + (free - freed(n) + freed(less)) * low_less) / (total - 1)
         )
         lower = level.select(F.col("gram").alias("shorter"), whole.alias("low"), reduced.alias("low_less"))
-    return lower.select(F.col("shorter").alias("gram"), F.col("low_less").alias("chance"))
+    return lower.select(F.col("shorter").alias("gram"), F.col("low_less").cast("float").alias("chance"))
 
 
 class HashArrays:
@@ -220,17 +223,21 @@ class HashArrays:
         return self.values[at]
 
 
+def parts(begins: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """First and end of groups of texts that begin within the same ``size`` bytes."""
+    cuts = np.flatnonzero(np.diff(begins // size, prepend=-1))
+    return list(zip(cuts, [*cuts[1:], len(begins)]))
+
+
 def _score(chunks: pa.Table, model: pa.Table) -> pa.Table:
     """The documents of a chunk with the log of their perplexity."""
     docs = pa.Table.from_struct_array(chunks["docs"].combine_chunks().flatten())
     text = pa.decompress(chunks["text"][0].as_py(), chunks["size"][0].as_py(), "zstd", asbytes=True)
-    logs = HashArrays(model["gram"].to_numpy(), np.log(model["chance"].to_numpy()))
+    logs = HashArrays(model["gram"].to_numpy(), np.log(model["chance"].to_numpy(), dtype=np.float64))
     language, sizes = docs["language"].to_numpy(), docs["n_bytes"].to_numpy()
     begins = np.cumsum(sizes) - sizes
     perplexity = np.full(len(sizes), np.nan)
-    # Some texts at a time, to save memory.
-    cuts = np.unique(np.searchsorted(begins, np.arange(0, len(text), PART_BYTES)))
-    for first, end in zip(cuts, [*cuts[1:], len(sizes)]):
+    for first, end in parts(begins, PART_BYTES):
         own = slice(first, end)
         grams = ngrams(text[begins[first] : begins[end - 1] + sizes[end - 1]])
         inside = grams & 255 > 0
@@ -242,6 +249,20 @@ def _score(chunks: pa.Table, model: pa.Table) -> pa.Table:
     return docs.drop(["language", "n_bytes"]).append_column("log_perplexity", pa.array(perplexity, from_pandas=True))
 
 
+@contextmanager
+def bucketed(df: DataFrame, key: str) -> Iterator[DataFrame]:
+    """``df`` as a table in buckets of ``key``, so that grouping by it later moves no rows."""
+    spark = df.sparkSession
+    name = f"{key}s_{uuid.uuid4().hex}"
+    n = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 100_000)
+    # This version of the format stores sorted numbers by their differences.
+    df.write.bucketBy(n, key).options(path=f"{work_root(spark)}/{name}", **{"parquet.writer.version": "PARQUET_2_0"}).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def judge_quality(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
     """Measures of every document and whether it is kept.
 
@@ -261,12 +282,12 @@ def judge_quality(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
     lang = F.col("lang").cast("string")
     language = F.xxhash64(lang).bitwiseAND(F.lit(LANGUAGE_MASK))
     texts = texts_of(docs, lang.alias("lang"), language.alias("language"))
-    chunks = saved(texts.mapInArrow(_chunks, CHUNK), "text-chunks")
-    grams = chunks.select(F.col("chunk").alias("asked_by"), F.inline(F.arrays_zip(F.col("grams").alias("gram"), F.col("times").alias("n"))))
-    model = chances(saved(grams.groupBy("gram").agg(F.sum("n").alias("n")), "ngrams"))
-    wanted = grams.select("asked_by", "gram").join(model, "gram")
-    scored = chunks.select("chunk", "docs", "text", "size").groupBy("chunk").cogroup(wanted.groupBy("asked_by"))
-    measured = saved(scored.applyInArrow(_score, f"{MEASURES}, log_perplexity double"), "quality")
+    with bucketed(texts.mapInArrow(_chunks, CHUNK), "chunk") as chunks:
+        grams = chunks.select(F.col("chunk").alias("asked_by"), F.inline(F.arrays_zip(F.col("grams").alias("gram"), F.col("times").alias("n"))))
+        model = chances(saved(grams.groupBy("gram").agg(F.sum("n").alias("n")), "ngrams"))
+        wanted = grams.select("asked_by", "gram").join(model, "gram").groupBy("asked_by")
+        scored = chunks.select("chunk", "docs", "text", "size").groupBy("chunk").cogroup(wanted)
+        measured = saved(scored.applyInArrow(_score, f"{MEASURES}, log_perplexity double"), "quality")
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000)
     spread = band_width * (F.col("q")[1] - F.col("q")[0])
     # A row for each language.

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pledgelens.llm.quality_rules import HashArrays, chances, discounts, judge_quality, ngrams, repeated_words
+from pledgelens.llm.quality_rules import HashArrays, chances, discounts, judge_quality, ngrams, parts, repeated_words
 from tests.conftest import data_dir
 
 
@@ -81,7 +81,7 @@ def test_chances_match_a_plain_model_without_the_occurrence(spark):
     for row in rows:
         gram = number[row.gram]
         less = seen - Counter([gram]) if seen[gram] else seen
-        assert math.isclose(row.chance, plain_chance(gram, less, off), rel_tol=1e-9)
+        assert math.isclose(row.chance, plain_chance(gram, less, off), rel_tol=1e-6)
 
 
 def test_nonsense_in_other_scripts_goes_and_prose_stays(spark):
@@ -106,6 +106,13 @@ def test_hash_arrays_find_every_ngram():
     assert (HashArrays(grams, np.arange(len(grams))).get(grams[::-1]) == np.arange(len(grams))[::-1]).all()
 
 
+def test_parts_hold_every_text_once_however_long():
+    for begins in ([0], [0, 4, 8, 12, 16], [0, 3, 50, 52], [0, 25, 26, 99]):
+        found = parts(np.array(begins), 10)
+        assert [i for first, end in found for i in range(first, end)] == list(range(len(begins)))
+        assert all(begins[end - 1] - begins[first] < 10 for first, end in found)
+
+
 def test_ngrams_cross_words():
     assert [int(g).to_bytes(5) for g in ngrams("a é".encode())] == [b"\0\0\0\0a", b"\0\0\0a ", b"\0\0a \xc3", b"\0a \xc3\xa9"]
 
