@@ -109,7 +109,7 @@ def test_rate_shifts_lie_where_the_rate_was_changed(spark):
 def test_similar_sets_equal_all_pairs(spark):
     work_root(spark)
     rng = np.random.default_rng(5)
-    sets = [(i, i % 2, sorted({f"w{int(w)}" for w in rng.zipf(1.5, rng.integers(0, 9)) % 40})) for i in range(300)]
+    sets = [(i, i % 2, sorted({f"w{int(w)}" for w in rng.zipf(1.5, rng.integers(0, 14)) % 40})) for i in range(300)]
     df = spark.createDataFrame(sets, "key bigint, side bigint, words array<string>")
     got = similar_sets(df, "key", "side", "words", (3, 5), F.col("key") % 3 == 0, F.col("key") % 5 > 0)
     want = [
