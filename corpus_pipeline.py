@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgelens.llm import bpe, language_id, mixing
-from pledgelens.llm.batches import saved
+from pledgelens.llm.batches import only_last_saved, saved
 from pledgelens.llm.exact_dedup import exact_copies
 from pledgelens.llm.simhash_dedup import near_duplicates
 
@@ -67,8 +67,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All stages over ``documents.parquet`` in ``source_dir``."""
+    """All stages over ``documents.parquet`` in ``source_dir``.  Only the last one's result stays written."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, source_dir), "corpus-" + name.replace(" ", "-"))
+    with only_last_saved(spark):
+        for name, stage in STAGES:
+            docs = saved(stage(spark, docs, source_dir), "corpus-" + name.replace(" ", "-"))
     return docs

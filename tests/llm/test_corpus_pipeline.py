@@ -1,7 +1,10 @@
+import os
+
 import pytest
 
 import corpus_pipeline
 from pledgelens.llm import queries
+from pledgelens.session import work_root
 from tests.conftest import data_dir
 
 
@@ -33,6 +36,13 @@ def test_whole_run(spark, scale):
     assert 0 < out.count() and out.where("length(token_ids) != 4 * n_tokens").isEmpty()
 
 
+def test_a_run_leaves_only_its_result_behind(spark):
+    folders = lambda: {f for f in os.listdir(work_root(spark)) if f != "checkpoints"}
+    before = folders()
+    out = corpus_pipeline.run(spark, data_dir("sf0.001"))
+    assert len(folders() - before) == 1 and out.count() > 0
+
+
 def test_an_empty_table_runs_through(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
