@@ -186,36 +186,20 @@ _RANGE_TYPE = pa.struct([*((c, pa.int64()) for c in ("node", "child", "point")),
 BLOCK_TYPE = pa.schema([("leaf", pa.int64()), ("part", pa.int64()), *((c, pa.binary()) for c in ("ids", "labels", "vectors")), ("ranges", pa.list_(_RANGE_TYPE))])
 
 
-class Miner:
-    """The tree over one table of vectors, and the two searches over its blocks."""
+class Search:
+    """What the tasks of both searches need: the tree, its sample, and which scores are wanted.
 
-    def __init__(self, width: int, positives: int, negatives: int, low: int, high: int):
-        self.width, self.k, self.negatives, self.low, self.high = width, positives, negatives, low, high
+    It is sent to every task, so the steps that start Spark jobs stand outside of it.
+    """
 
-    def index(self, vectors: DataFrame) -> DataFrame:
-        """Grow the tree and write all vectors as blocks, each within a leaf."""
-        width = self.width
-        spread = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40))
-        n = vectors.count()
-        # Twice as many rows as wanted are expected below the threshold; the smallest hashes stay.
-        near = vectors.where(spread < F.lit(min(1 << 40, int((1 << 40) * 2 * SAMPLE / max(1, n)))))
-        sample = near.select("vec_id", "label", "vector").orderBy(spread).limit(SAMPLE).toArrow()
+    def __init__(self, sample: pa.Table, n: int, width: int, positives: int, negatives: int, low: int, high: int):
+        self.width, self.k, self.negatives, self.low, self.high = width, positives, negatives, low, high
         self.sample = _vectors(sample["vector"], width)
         self.sample_ids, self.sample_labels = sample["vec_id"].to_numpy(), sample["label"].to_numpy()
         self.tree = Tree(self.sample)
         shares = np.bincount(self.tree.place(self.sample)[0], minlength=self.tree.leaves) / max(1, len(self.sample))
         # Crowded leaves are dealt over several blocks.
         self.parts = np.maximum(1, np.ceil(shares * n / BLOCK)).astype(np.int64)
-        placed = vectors.withColumn("spread", spread).mapInArrow(_placed(self.tree, self.parts, width), "leaf long, part long, vec_id long, label long, vector binary")
-        ordered = placed.repartition("leaf", "part").sortWithinPartitions("leaf", "part", "vec_id")
-        blocks = saved(ordered.mapInArrow(_blocks(self.tree, width), f"leaf long, part long, ids binary, labels binary, vectors binary, ranges {RANGES}"), "vector-blocks")
-        # A row for each pair of a split point and a child of its node.
-        found = blocks.select(F.inline("ranges")).groupBy("node", "child", "point").agg(F.min("near"), F.max("far")).collect()
-        self.tree.ranges = {i: (np.full((len(p), len(p) + 1), np.inf), np.full((len(p), len(p) + 1), -np.inf)) for i, p in enumerate(self.tree.points)}
-        for node, child, point, near, far in found:
-            self.tree.ranges[node][0][child, point] = near
-            self.tree.ranges[node][1][child, point] = far
-        return blocks.drop("ranges")
 
     def _window(self, anchors, ids, labels, wanted) -> tuple[np.ndarray, np.ndarray]:
         """Scores between which an anchor's results lie.  What the sample holds bounds them from below."""
@@ -241,7 +225,7 @@ class Miner:
         p = positive[:, None]
         return (100 * scores >= self.low * p) & (100 * scores <= self.high * p) & (p != NOTHING)
 
-    def _route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), BUNDLE):
                 own = batch.slice(start, BUNDLE)
@@ -256,7 +240,7 @@ class Miner:
                         [pa.array([leaf] * m), pa.array(range(m)), *(pa.array([p] * m, pa.binary()) for p in packed)], ["leaf", "part", "a_ids", "a_labels", "a_vectors", "a_wanted"]
                     )
 
-    def _meet(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def meet(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = lambda value: np.frombuffer(value, "<i8")
         for batch in slices(batches, "vectors", 1):
             row = batch.to_pylist()[0]
@@ -272,12 +256,39 @@ class Miner:
                 columns = [a_ids[anchor], np.full(len(anchor), i), ids[other], scores[anchor, other].astype(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor_id", "place", "vec_id", "score"])
 
-    def nearest(self, blocks: DataFrame, anchors: DataFrame, k: int) -> DataFrame:
-        """The first ``k`` results of each anchor, or of each of its positives if it has ``scores``."""
-        routed = anchors.mapInArrow(self._route, "leaf long, part long, a_ids binary, a_labels binary, a_vectors binary, a_wanted binary")
-        met = routed.join(blocks, ["leaf", "part"]).mapInArrow(self._meet, "anchor_id long, place long, vec_id long, score long")
-        order = Window.partitionBy("anchor_id", "place").orderBy(F.desc("score"), "vec_id")
-        return met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+def _spread() -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40))
+
+
+def sampled(vectors: DataFrame, n: int) -> pa.Table:
+    """The ``SAMPLE`` rows with the smallest hashes."""
+    # Twice as many rows as wanted are expected below the threshold.
+    near = vectors.where(_spread() < F.lit(min(1 << 40, int((1 << 40) * 2 * SAMPLE / max(1, n)))))
+    return near.select("vec_id", "label", "vector").orderBy(_spread()).limit(SAMPLE).toArrow()
+
+
+def index(vectors: DataFrame, search: Search) -> DataFrame:
+    """Write all vectors as blocks, each within a leaf, and note the distances in the tree."""
+    tree, width = search.tree, search.width
+    placed = vectors.withColumn("spread", _spread()).mapInArrow(_placed(tree, search.parts, width), "leaf long, part long, vec_id long, label long, vector binary")
+    ordered = placed.repartition("leaf", "part").sortWithinPartitions("leaf", "part", "vec_id")
+    blocks = saved(ordered.mapInArrow(_blocks(tree, width), f"leaf long, part long, ids binary, labels binary, vectors binary, ranges {RANGES}"), "vector-blocks")
+    # A row for each pair of a split point and a child of its node.
+    found = blocks.select(F.inline("ranges")).groupBy("node", "child", "point").agg(F.min("near"), F.max("far")).collect()
+    tree.ranges = {i: (np.full((len(p), len(p) + 1), np.inf), np.full((len(p), len(p) + 1), -np.inf)) for i, p in enumerate(tree.points)}
+    for node, child, point, near, far in found:
+        tree.ranges[node][0][child, point] = near
+        tree.ranges[node][1][child, point] = far
+    return blocks.drop("ranges")
+
+
+def nearest(search: Search, blocks: DataFrame, anchors: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` results of each anchor, or of each of its positives if it has ``scores``."""
+    routed = anchors.mapInArrow(search.route, "leaf long, part long, a_ids binary, a_labels binary, a_vectors binary, a_wanted binary")
+    met = routed.join(blocks, ["leaf", "part"]).mapInArrow(search.meet, "anchor_id long, place long, vec_id long, score long")
+    order = Window.partitionBy("anchor_id", "place").orderBy(F.desc("score"), "vec_id")
+    return met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def mine_hard_negatives(vectors: DataFrame, anchors: Column, scale: int = 256, positives: int = 5, negatives: int = 5, low: int = 80, high: int = 100) -> DataFrame:
@@ -300,13 +311,14 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, scale: int = 256, p
     unique = saved(rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(row).alias("row")).select("vec_id", "row.*"), "vectors")
     width, n_anchors = unique.agg(F.greatest(F.max(F.size("v")), F.lit(1)), F.count(F.when(F.col("anchor"), 1))).first()
     packed = unique.mapInArrow(_pack(width), "vec_id long, label long, anchor boolean, vector binary")
-    miner = Miner(width, positives, negatives, low, high)
-    blocks = miner.index(packed)
+    n = unique.count()
+    search = Search(sampled(packed, n), n, width, positives, negatives, low, high)
+    blocks = index(packed, search)
     # Full bundles keep the number of meetings between anchors and blocks small.
     chosen = packed.where("anchor").select("vec_id", "label", "vector").repartition(max(1, n_anchors // BUNDLE))
-    found = saved(miner.nearest(blocks, chosen, positives).select("anchor_id", F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"), F.col("rank").alias("place")), "positives")
+    found = saved(nearest(search, blocks, chosen, positives).select("anchor_id", F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"), F.col("rank").alias("place")), "positives")
     scores = found.groupBy("anchor_id").agg(F.sort_array(F.collect_list(F.struct("place", "positive_score"))).alias("p"))
     scores = scores.select(F.col("anchor_id").alias("vec_id"), F.col("p.positive_score").alias("scores"))
-    near = miner.nearest(blocks, chosen.join(scores, "vec_id").repartition(max(1, n_anchors // BUNDLE)), negatives)
+    near = nearest(search, blocks, chosen.join(scores, "vec_id").repartition(max(1, n_anchors // BUNDLE)), negatives)
     near = near.select("anchor_id", (F.col("place") + 1).alias("place"), "rank", F.col("vec_id").alias("negative_id"), F.col("score").alias("negative_score"))
     return found.join(near, ["anchor_id", "place"]).select("anchor_id", "positive_id", F.col("rank").cast("int").alias("rank"), "negative_id", "positive_score", "negative_score")
