@@ -2,10 +2,12 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from pledgelens.llm import hard_negatives
-from pledgelens.llm.hard_negatives import Tree, mine_hard_negatives
+from pledgelens.llm.hard_negatives import Search, Tree, mine_hard_negatives
 from tests.conftest import data_dir
 
 COLUMNS = "vec_id long, label int, embedding array<double>"
@@ -58,6 +60,12 @@ def test_small_rows_match_all_pairs(spark, monkeypatch):
     assert mined(df.limit(0), 10) == []
 
 
+def test_task_functions_can_be_sent_to_tasks():
+    sample = pa.table({"vec_id": [1, 2], "label": [0, 1], "vector": [np.arange(3).tobytes(), np.ones(3, np.int64).tobytes()]})
+    search = Search(sample, 2, 3, 5, 5, 80, 100)
+    assert cloudpickle.dumps(search.route) and cloudpickle.dumps(search.meet)
+
+
 def test_odd_table_matches_all_pairs(spark):
     df = spark.read.parquet(f"{data_dir('odd')}/embeddings.parquet")
     rows = [(r.vec_id, r.label, r.embedding) for r in df.collect()]
