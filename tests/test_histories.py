@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pledgelens import jobs
 from pledgelens.operators.similarity import similar_sets
+from pledgelens.plans.relaunches import _topics
 from pledgelens.plans import spans, studies, studies_sql
 from pledgelens.plans.histories import campaign_history, merge_scrapes
 from pledgelens.session import work_root
@@ -118,3 +119,12 @@ def test_similar_sets_equal_all_pairs(spark):
         if a % 3 == 0 and b % 5 and x == y and u and v and 5 * len(set(u) & set(v)) >= 3 * len(set(u) | set(v))
     ]
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_topics_of_a_campaign_do_not_grow_with_the_number_of_similar_titles(spark):
+    def topics(n):
+        rows = [(i, "US", "failed", 10, 5, sorted(["a", "b", "c", "d", f"w{i}"])) for i in range(n)]
+        titled = spark.createDataFrame(rows, "id long, country string, state string, launched_at long, deadline long, words array<string>")
+        return [side.count() / n for side in _topics(titled, F.col("state") == "failed", F.col("launched_at").isNotNull())]
+
+    assert topics(5) == topics(60)
