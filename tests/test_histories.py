@@ -128,3 +128,10 @@ def test_topics_of_a_campaign_do_not_grow_with_the_number_of_similar_titles(spar
         return [side.count() / n for side in _topics(titled, F.col("state") == "failed", F.col("launched_at").isNotNull())]
 
     assert topics(5) == topics(60)
+
+
+def test_competitors_are_counted_in_one_pass_over_launches_and_deadlines(spark):
+    found = jobs.direct_competitors(spark, data_dir("sf0.001"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # No campaign is joined to its own counts: only the totals of the days before are.
+    assert plan.count("Join ") == 1
