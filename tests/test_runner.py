@@ -49,3 +49,11 @@ def test_a_remote_source_has_one_folder_wherever_a_run_starts(spark, scratch, mo
     before = jobs.job_folder(spark, "x", "file:///data/campaigns")
     monkeypatch.chdir(scratch)
     assert jobs.job_folder(spark, "x", "file:///data/campaigns") == before == jobs.job_folder(spark, "x", "/data/campaigns")
+
+
+def test_peer_measures_are_worked_out_once(spark):
+    source = data_dir("sf0.001")
+    for ranking, measure in ((jobs.category_peer_ranking, "percentile_in_category"), (jobs.location_peer_ranking, "percentile_in_location")):
+        plan = ranking(spark, source)._jdf.queryExecution().executedPlan().toString()
+        # The plan begins with the last step; sorting evaluates what comes before it twice.
+        assert 0 < plan.index(measure) <= plan.rindex(measure) < plan.index("rangepartitioning")
