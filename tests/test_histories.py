@@ -131,7 +131,11 @@ def test_topics_of_a_campaign_do_not_grow_with_the_number_of_similar_titles(spar
 
 
 def test_competitors_are_counted_in_one_pass_over_launches_and_deadlines(spark):
-    found = jobs.direct_competitors(spark, data_dir("sf0.001"))
-    plan = found._jdf.queryExecution().executedPlan().toString()
+    rows = [(i, "live", 5.0, 1.0, i % 2, 10 * i, 10 * i + 15, 0, 1, 1.0) for i in range(4)]
+    columns = "id long, state string, goal double, static_usd_rate double, category_id long, launched_at long, deadline long, state_changed_at long, backers_count long, pledged double"
+    found = studies.direct_competitors(spark.createDataFrame(rows, columns))
+    # Campaigns 0 and 2 are open from 0 to 15 and from 20 to 35, and 1 and 3 likewise.
+    assert {r.competitors for r in found.collect()} == {0}
+    plan = found.select("*")._jdf.queryExecution().executedPlan().toString()
     # No campaign is joined to its own counts: only the totals of the days before are.
     assert plan.count("Join ") == 1

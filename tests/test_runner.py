@@ -1,8 +1,11 @@
 """The resumable report runner."""
 
 import os
+from decimal import Decimal
 
 from pledgelens import jobs
+from pledgelens.plans.categories import category_peer_ranking
+from pledgelens.plans.locations import location_peer_ranking
 from pledgelens.plans.runner import REPORTS, run_all_reports
 from pledgelens.sources.store import committed_versions
 
@@ -52,8 +55,14 @@ def test_a_remote_source_has_one_folder_wherever_a_run_starts(spark, scratch, mo
 
 
 def test_peer_measures_are_worked_out_once(spark):
-    source = data_dir("sf0.001")
-    for ranking, measure in ((jobs.category_peer_ranking, "percentile_in_category"), (jobs.location_peer_ranking, "percentile_in_location")):
-        plan = ranking(spark, source)._jdf.queryExecution().executedPlan().toString()
+    columns = "id long, name string, state string, pledged decimal(18,2), static_usd_rate decimal(18,8), category_id long, location_id long"
+    p = spark.createDataFrame([(i, f"n{i}", "successful", Decimal(i), Decimal(1), 1, 1) for i in range(3)], columns)
+    rankings = (
+        (category_peer_ranking(p, spark.createDataFrame([(1, "Art")], "id long, name string")), "percentile_in_category"),
+        (location_peer_ranking(p, spark.createDataFrame([(1, "Oslo")], "id long, displayable_name string")), "percentile_in_location"),
+    )
+    for ranking, measure in rankings:
+        assert [r[measure] for r in ranking.collect()] == [100.0, 50.0, 0.0]
+        plan = ranking.select("*")._jdf.queryExecution().executedPlan().toString()
         # The plan begins with the last step; sorting evaluates what comes before it twice.
         assert 0 < plan.index(measure) <= plan.rindex(measure) < plan.index("rangepartitioning")
