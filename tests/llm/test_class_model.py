@@ -66,6 +66,22 @@ def test_classes_follow_word_order(spark):
     assert perplexity < 32 < 55 < 10 ** (-sum(r.base_score for r in rows) / tokens)
 
 
+def test_rare_words_have_classes_by_their_neighbours(spark, monkeypatch):
+    # Rare words of both kinds look alike.  Only some of them are listed.
+    monkeypatch.setattr(class_model, "CLUSTERED_BITS", 6)
+    monkeypatch.setattr(class_model, "LISTED_BITS", 9)
+    rng = random.Random(3)
+    frequent = [[f"{k}{i}" for i in range(4)] for k in "xy"]
+    rare = [[f"{k}{chr(97 + i // 8)}{chr(97 + i % 8)}" for i in range(60)] for k in "xy"]
+    word = lambda kind: rng.choice(rng.choice([frequent, rare])[kind])
+    texts = [" ".join(f"one{rng.randrange(4)} {word(0)} two{rng.randrange(4)} {word(1)}" for _ in range(5)) for _ in range(1500)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = score_texts(df, F.col("doc_id") % 5 != 0).where("doc_id % 5 = 0").collect()
+    # Half of the choices are between 4 words.  The others are as between 31 equally probable ones, or 62 by form alone.
+    choices = 10 ** (-sum(r.score for r in rows) / (10 * len(rows))) / 4
+    assert 31 < choices < 45
+
+
 def test_probabilities_add_up_to_one(spark, monkeypatch):
     monkeypatch.setattr(class_model, "CLUSTERED_BITS", 5)
     rng = random.Random(4)
