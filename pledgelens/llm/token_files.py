@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,12 +46,17 @@ REMEMBERED = 700_000
 REMEMBERED_LENGTH = 40
 # A space between two other characters always begins a token.
 CUT = re.compile(r"(?<=\S) (?=\S)")
-# Elsewhere, a line break between two other characters is a token.
-UNEVEN = re.compile(r"\s\s|^\s|\s$|[^\S \n]|\0")
+# Where white space is single spaces and line breaks between other characters, a line break is a token, too.
+PAIRS = ("  ", " \n", "\n ", "\n\n")
+OTHER_SPACE = re.compile("[\0" + "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n") + "]")
 # ASCII punctuation but for the characters that enclose special tokens.
 MARKS = "!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
 
 
+def _uneven(text: str) -> bool:
+    return text[:1].isspace() or text[-1:].isspace() or any(pair in text for pair in PAIRS) or OTHER_SPACE.search(text) is not None
+
+
 class Tokens:
     """Encodes texts with the tokenizers library, which sees each distinct stretch once."""
 
@@ -60,6 +66,7 @@ class Tokens:
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
+        self.model = self.library.model
         self.known: dict[str, bytes] = {}
         self.letters = byte_letters()
 
@@ -73,7 +80,7 @@ class Tokens:
             letters = part.replace(" ", self.letters[32])
             if not part.isascii():
                 letters = "".join(map(self.letters.__getitem__, part.encode()))
-            return array("I", [token.id for token in self.library.model.tokenize(letters)]).tobytes()
+            return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
         return array("I", self.library.encode(part, add_special_tokens=False).ids).tobytes()
 
     def _stretch(self, part: str) -> bytes:
@@ -86,19 +93,24 @@ class Tokens:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        known, out = self.known, []
-        for text in texts:
-            if len(known) > REMEMBERED:
-                known.clear()
-            if UNEVEN.search(text):
+        out, even = [b""] * len(texts), []
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        for i, text in enumerate(texts):
+            if _uneven(text):
                 first, *others = CUT.split(text)
-                own = [first, *map(" ".__add__, others)]
+                out[i] = b"".join(map(self._stretch, [first, *map(" ".__add__, others)]))
             else:
-                own = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-            ids = list(map(known.get, own))
-            if None in ids:
-                ids = [self._stretch(part) if found is None else found for part, found in zip(own, ids)]
-            out.append(b"".join(ids))
+                even.append(i)
+        if even:
+            # Each distinct stretch of these texts is looked up once.
+            marked = pc.replace_substring(pa.array([texts[i] for i in even], pa.large_string()), " ", "\0 ")
+            parts = pc.split_pattern(pc.replace_substring(marked, "\n", "\0\n\0"), "\0")
+            stretches = parts.flatten().dictionary_encode()
+            ids = pa.array(list(map(self._stretch, stretches.dictionary.to_pylist())), pa.large_binary()).take(stretches.indices)
+            joined, ends = memoryview(ids.buffers()[2] or b""), np.frombuffer(ids.buffers()[1], "<i8")[parts.offsets.to_numpy()].tolist()
+            for i, a, b in zip(even, ends, ends[1:]):
+                out[i] = bytes(joined[a:b])
         return out
 
 

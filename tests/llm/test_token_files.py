@@ -87,3 +87,13 @@ def test_texts_of_marks_and_special_tokens_encode_like_whole_texts(library):
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(20_000)]
     got = [np.frombuffer(ids, "<u4").tolist() for ids in Tokens(PATH).encode(texts)]
     assert got == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_a_long_stretch_that_recurs_is_encoded_once(library, monkeypatch):
+    encoded, new = [], Tokens._new
+    monkeypatch.setattr(Tokens, "_new", lambda self, part: encoded.append(part) or new(self, part))
+    word = "recurring" * 10
+    texts = [f"a {word} {word} b\n{word}", f"c {word}"] * 20
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in Tokens(PATH).encode(texts)]
+    assert got == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoded.count(f" {word}") == 1
