@@ -122,7 +122,7 @@ def _tokenise(path: str, end_id: int) -> Callable:
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, total = None, np.zeros(0, np.int64)
-        for batch in slices(batches, max_bytes=2_000_000):
+        for batch in slices(batches, max_bytes=8_000_000):
             tokens = tokens or Tokens(path)
             ids = tokens.encode([t.decode() if t else "" for t in batch.column("text").to_pylist()])
             own = np.bincount(np.frombuffer(end.join([*ids, b""]), "<u4"))
